@@ -222,6 +222,22 @@ def release_catalogs(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFr
     return prepared.filter(F.col("upc").isNotNull()).select(*by).distinct()
 
 
+def first_release(prepared: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Release type, name and track count of each title's first line by (sale_month, upc), nulls last."""
+    order = F.struct(
+        F.col("sale_month").isNull().alias("m_null"),
+        F.col("sale_month"),
+        F.col("upc").isNull().alias("u_null"),
+        F.col("upc"),
+    )
+    return (
+        prepared.filter(F.col("title").isNotNull())
+        .groupBy(*by, "title")
+        .agg(F.min_by(F.struct("release_type", "release_name", "track_count"), order).alias("first"))
+        .select(*by, "title", "first.release_type", "first.release_name", "first.track_count")
+    )
+
+
 # DuckDB text of the same preparation, used as the shared prelude of the
 # reference SQL that tests compare each report with.  It ends inside a WITH
 # list, so a report appends ", name AS (...) SELECT ...".
