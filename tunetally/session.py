@@ -52,3 +52,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared checkpoint folder for one job's output."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
+    """Make local package folders importable in Python workers (once per context).
+
+    Clusters normally ship code with ``--py-files``; this covers sessions
+    started without it, such as local runs from a source checkout.
+    """
+    import shutil
+
+    context_id = id(spark.sparkContext)
+    for package_dir in package_dirs:
+        key = (context_id, os.path.abspath(package_dir))
+        if key in _SHIPPED:
+            continue
+        name = os.path.basename(os.path.abspath(package_dir))
+        staging = tempfile.mkdtemp(prefix=f"{name}-code-")
+        archive = shutil.make_archive(
+            os.path.join(staging, name),
+            "zip",
+            root_dir=os.path.dirname(os.path.abspath(package_dir)),
+            base_dir=name,
+        )
+        spark.sparkContext.addPyFile(archive)
+        _SHIPPED.add(key)
