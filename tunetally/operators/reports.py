@@ -155,9 +155,9 @@ def _breakdown(prepared: DataFrame, key: str, limit: int, by: Sequence[str]) ->
     per_key = measures(prepared.filter(F.col(key).isNotNull()), [key], by)
     totals = catalog_totals(prepared, by)
     ranked = top_k(
-        per_key.withColumn("e", F.bround("E", 2)),
+        per_key.withColumn("e_r2", F.bround("E", 2)),
         limit,
-        [F.col("e").desc(), F.col(key).asc()],
+        [F.col("e_r2").desc(), F.col(key).asc()],
         by,
     )
     return ranked.join(totals, list(by), "left")
@@ -171,7 +171,7 @@ def song_breakdown(prepared: DataFrame, by: Sequence[str] = CATALOG, limit: int
         F.col("rank").cast("int").alias("rank"),
         "title",
         F.col("Q").alias("streams"),
-        as_double("e").alias("earnings"),
+        as_double("e_r2").alias("earnings"),
         round_even(stream_rate("SG", "SQ", zero_units="null"), 4).alias("per_stream"),
         pct("E", "TE").alias("pct_of_total"),
     )
@@ -186,7 +186,7 @@ def platform_breakdown(prepared: DataFrame, by: Sequence[str] = CATALOG, limit:
         F.col("rank").cast("int").alias("rank"),
         F.col("store").alias("platform"),
         F.col("Q").alias("streams"),
-        as_double("e").alias("earnings"),
+        as_double("e_r2").alias("earnings"),
         streaming.alias("is_streaming"),
         F.when(streaming, round_even(stream_rate("G", "Q"), 4)).alias("per_stream"),
         pct("E", "TE").alias("pct_of_total"),
@@ -201,7 +201,7 @@ def country_breakdown(prepared: DataFrame, by: Sequence[str] = CATALOG, limit: i
         F.col("rank").cast("int").alias("rank"),
         "country",
         F.col("Q").alias("streams"),
-        as_double("e").alias("earnings"),
+        as_double("e_r2").alias("earnings"),
         round_even(stream_rate("SG", "SQ", zero_units="null"), 4).alias("per_stream"),
         pct("E", "TE").alias("pct_of_total"),
     )

@@ -7,4 +7,51 @@ Spark result with it.
 
 from __future__ import annotations
 
-BY_QUERY: dict[str, str] = {}
+from tunetally.operators import drilldown_sql, rates_sql, releases_sql, reports_sql
+
+BY_QUERY: dict[str, str] = {
+    "overview": reports_sql.OVERVIEW_SQL,
+    "monthly_trend": reports_sql.MONTHLY_TREND_SQL,
+    "yearly_trend": reports_sql.YEARLY_TREND_SQL,
+    "song_breakdown": reports_sql.SONG_BREAKDOWN_SQL,
+    "platform_breakdown": reports_sql.PLATFORM_BREAKDOWN_SQL,
+    "country_breakdown": reports_sql.COUNTRY_BREAKDOWN_SQL,
+    "concentration": reports_sql.CONCENTRATION_SQL,
+    "growth_analysis": reports_sql.GROWTH_ANALYSIS_SQL,
+    "platform_song_matrix": reports_sql.PLATFORM_SONG_MATRIX_SQL,
+    "high_value_markets": reports_sql.HIGH_VALUE_MARKETS_SQL,
+    "high_volume_low_value_markets": reports_sql.HIGH_VOLUME_LOW_VALUE_MARKETS_SQL,
+    "catalog_excluding_top_song": reports_sql.CATALOG_EXCLUDING_TOP_SONG_SQL,
+    "ownership_summary": reports_sql.OWNERSHIP_SUMMARY_SQL,
+    "monthly_breakdown": drilldown_sql.MONTHLY_BREAKDOWN_SQL,
+    "platform_country_breakdown": drilldown_sql.PLATFORM_COUNTRY_BREAKDOWN_SQL,
+    "song_monthly_performance": drilldown_sql.SONG_MONTHLY_PERFORMANCE_SQL,
+    "country_monthly_performance": drilldown_sql.COUNTRY_MONTHLY_PERFORMANCE_SQL,
+    "platform_monthly_breakdown": drilldown_sql.PLATFORM_MONTHLY_BREAKDOWN_SQL,
+    "release_breakdown": releases_sql.RELEASE_BREAKDOWN_SQL,
+    "cross_released_songs": releases_sql.CROSS_RELEASED_SONGS_SQL,
+    "release_type_summary": releases_sql.RELEASE_TYPE_SUMMARY_SQL,
+    "release_type_monthly_trend": releases_sql.RELEASE_TYPE_MONTHLY_TREND_SQL,
+    "release_type_performance": releases_sql.RELEASE_TYPE_PERFORMANCE_SQL,
+    "release_type_rate_gap": releases_sql.RELEASE_TYPE_RATE_GAP_SQL,
+    "cross_release_performance": releases_sql.CROSS_RELEASE_PERFORMANCE_SQL,
+    "single_capture_summary": releases_sql.SINGLE_CAPTURE_SUMMARY_SQL,
+    "platform_by_release_type": releases_sql.PLATFORM_BY_RELEASE_TYPE_SQL,
+    "release_recommendations": releases_sql.RELEASE_RECOMMENDATIONS_SQL,
+    "variant_performance": releases_sql.VARIANT_PERFORMANCE_SQL,
+    "release_type_yearly_trend": releases_sql.RELEASE_TYPE_YEARLY_TREND_SQL,
+    "catalog_rate": rates_sql.CATALOG_RATE_SQL,
+    "rate_by_platform": rates_sql.RATE_BY_PLATFORM_SQL,
+    "rate_by_country": rates_sql.RATE_BY_COUNTRY_SQL,
+    "rate_by_release_type": rates_sql.RATE_BY_RELEASE_TYPE_SQL,
+    "rate_by_release_name": rates_sql.RATE_BY_RELEASE_NAME_SQL,
+    "rate_by_quarter": rates_sql.RATE_BY_QUARTER_SQL,
+    "rate_by_release_type_quarter": rates_sql.RATE_BY_RELEASE_TYPE_QUARTER_SQL,
+    "rate_by_platform_month": rates_sql.RATE_BY_PLATFORM_MONTH_SQL,
+    "rate_by_country_month": rates_sql.RATE_BY_COUNTRY_MONTH_SQL,
+    "song_rate_drivers": rates_sql.SONG_RATE_DRIVERS_SQL,
+    "song_rate_by_platform": rates_sql.SONG_RATE_BY_PLATFORM_SQL,
+    "song_rate_by_country": rates_sql.SONG_RATE_BY_COUNTRY_SQL,
+    "platform_country_matrix": rates_sql.PLATFORM_COUNTRY_MATRIX_SQL,
+    "platform_country_extremes": rates_sql.PLATFORM_COUNTRY_EXTREMES_SQL,
+}
