@@ -29,7 +29,7 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -43,9 +43,10 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
+        v = v.replace(tzinfo=None)
+        return v.date() if v.time() == dt.time(0) else v
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

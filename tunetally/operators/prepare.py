@@ -116,7 +116,7 @@ def classify_stores(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
         net_rate.alias("net_rate"),
         listed.alias("listed"),
         (listed | (net_rate > PURCHASE_RATE)).alias("is_purchase"),
-        ~(listed | (net_rate > PURCHASE_RATE)).alias("is_streaming"),
+        (~(listed | (net_rate > PURCHASE_RATE))).alias("is_streaming"),
     )
 
 

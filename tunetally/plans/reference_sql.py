@@ -2,14 +2,40 @@
 
 Each constant is DuckDB SQL over the stored tables (registered as views
 under their names) that states what the query returns; tests compare the
-Spark result with it.
+Spark result with it.  Queries whose result SQL cannot state (p-values,
+k-means, Holt-Winters fits, fresh run ids, parsed JSON) have no entry and
+are tested against closed forms, brute force or round trips instead.
 """
 
 from __future__ import annotations
 
-from tunetally.operators import drilldown_sql, rates_sql, releases_sql, reports_sql
+from tunetally.operators import (
+    anomalies_sql,
+    drilldown_sql,
+    forecasts_sql,
+    prepare_sql,
+    rates_sql,
+    releases_sql,
+    reports_sql,
+    restatements_sql,
+    segments_sql,
+    statistics_sql,
+)
+from tunetally.plans import analysis_sql
+from tunetally.sources import run_store_sql, validation_sql
+from tunetally.streaming import streams_sql
 
 BY_QUERY: dict[str, str] = {
+    "clean_sales": prepare_sql.CLEAN_SALES_SQL,
+    "add_calendar": prepare_sql.ADD_CALENDAR_SQL,
+    "gross_up": prepare_sql.GROSS_UP_SQL,
+    "classify_stores": prepare_sql.CLASSIFY_STORES_SQL,
+    "split_streaming": prepare_sql.SPLIT_STREAMING_SQL,
+    "normalize_upc": prepare_sql.NORMALIZE_UPC_SQL,
+    "album_name_entries": prepare_sql.ALBUM_NAME_ENTRIES_SQL,
+    "classify_releases": prepare_sql.CLASSIFY_RELEASES_SQL,
+    "name_releases": prepare_sql.NAME_RELEASES_SQL,
+    "enrich_sales": prepare_sql.ENRICH_SALES_SQL,
     "overview": reports_sql.OVERVIEW_SQL,
     "monthly_trend": reports_sql.MONTHLY_TREND_SQL,
     "yearly_trend": reports_sql.YEARLY_TREND_SQL,
@@ -54,4 +80,24 @@ BY_QUERY: dict[str, str] = {
     "song_rate_by_country": rates_sql.SONG_RATE_BY_COUNTRY_SQL,
     "platform_country_matrix": rates_sql.PLATFORM_COUNTRY_MATRIX_SQL,
     "platform_country_extremes": rates_sql.PLATFORM_COUNTRY_EXTREMES_SQL,
+    "song_features": statistics_sql.SONG_FEATURES_SQL,
+    "monthly_anomalies": anomalies_sql.MONTHLY_ANOMALIES_SQL,
+    "song_spikes": anomalies_sql.SONG_SPIKES_SQL,
+    "geographic_spikes": anomalies_sql.GEOGRAPHIC_SPIKES_SQL,
+    "release_type_rate_shifts": anomalies_sql.RELEASE_TYPE_RATE_SHIFTS_SQL,
+    "trend_direction": forecasts_sql.TREND_DIRECTION_SQL,
+    "seasonal_pattern": forecasts_sql.SEASONAL_PATTERN_SQL,
+    "forecast_simple": forecasts_sql.FORECAST_SIMPLE_SQL,
+    "forecast_by_release_type": forecasts_sql.FORECAST_BY_RELEASE_TYPE_SQL,
+    "segment_features": segments_sql.SEGMENT_FEATURES_SQL,
+    "insight_status": analysis_sql.INSIGHT_STATUS_SQL,
+    "validate_exports": validation_sql.VALIDATE_EXPORTS_SQL,
+    "export_metadata": validation_sql.EXPORT_METADATA_SQL,
+    "list_runs": run_store_sql.LIST_RUNS_SQL,
+    "load_run": run_store_sql.LOAD_RUN_SQL,
+    "delete_run": run_store_sql.DELETE_RUN_SQL,
+    "write_reports": run_store_sql.WRITE_REPORTS_SQL,
+    "upsert_restated_lines": restatements_sql.UPSERT_RESTATED_LINES_SQL,
+    "stream_monthly_earnings": streams_sql.STREAM_MONTHLY_EARNINGS_SQL,
+    "ingest_export_stream": streams_sql.INGEST_EXPORT_STREAM_SQL,
 }
