@@ -1,17 +1,25 @@
 """Whole analyses: every report and insight section over one prepared table.
 
 ``full_analysis`` and ``all_insights`` compute all their reports from one
-prepared-lines table that is persisted once, then return them either as a
-dict of typed DataFrames or as one long table of JSON rows, which is also
-the shape the report store keeps.
+prepared-lines table and return them as one long table of JSON rows (the
+shape the report store keeps), or as a dict of typed DataFrames.
+
+To run at scale the prepared lines are written once to a table in the shared
+checkpoint folder (so every report reads the same parsed, classified lines
+and the lineage is cut), and each report then runs as its own small Spark
+job, several at a time from a thread pool, writing its rows under
+``report=<name>``.  Small independent plans keep adaptive re-planning cheap;
+one union of seventy report plans does not.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,6 +172,70 @@ def persist_prepared(prepared: DataFrame) -> DataFrame:
     return prepared.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def write_prepared(spark: SparkSession, prepared: DataFrame, path: str) -> DataFrame:
+    """Write prepared lines once and read them back, so later jobs share them without lineage."""
+    prepared.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize_reports(
+    spark: SparkSession, reports: dict[str, DataFrame], by: Sequence[str], out: str, threads: int = 8
+) -> DataFrame:
+    """Write every report's JSON rows under ``out/report=<name>``, several jobs at a time.
+
+    Returns the written table: catalog keys, report name and row.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
+        report_rows(name, df, by).drop("report").write.mode("overwrite").parquet(os.path.join(out, f"report={name}"))
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for _ in pool.map(write, reports.items()):
+            pass
+    return spark.read.parquet(out).select(*by, "report", "row")
+
+
+def insight_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every insight report, restricted to catalogs where its section is available, plus the status rows."""
+    status = insight_status(prepared, by) if status is None else status
+    frames = {"insight_status": status}
+    for section, members in INSIGHT_SECTIONS.items():
+        open_catalogs = status.filter((F.col("section") == section) & F.col("available")).select(*by)
+        for name, fn in members.items():
+            frames[name] = fn(prepared, by).join(open_catalogs, list(by), "left_semi")
+    return frames
+
+
+def analysis_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The core, drill-down and release reports plus all insight sections."""
+    frames = {name: fn(prepared, by) for name, fn in CORE_REPORTS.items()}
+    frames.update(insight_frames(prepared, by, status))
+    return frames
+
+
+def _prepare_once(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Prepared lines and the insight status, each written once under ``work`` and read back."""
+    from tunetally.operators.prepare import prepare_lines
+
+    prepared = write_prepared(spark, prepare_lines(lines, by), os.path.join(work, "prepared"))
+    status_path = os.path.join(work, "status")
+    insight_status(prepared, by).write.mode("overwrite").parquet(status_path)
+    return prepared, spark.read.parquet(status_path)
+
+
+def run_full_analysis(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str] = CATALOG, threads: int = 16) -> DataFrame:
+    """Prepare ``lines`` once, then write every report under ``work``; returns the long report table."""
+    prepared, status = _prepare_once(spark, lines, work, by)
+    return materialize_reports(spark, analysis_frames(prepared, by, status), by, os.path.join(work, "reports"), threads)
+
+
+def run_all_insights(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str] = CATALOG, threads: int = 16) -> DataFrame:
+    """Prepare ``lines`` once, then write every insight report under ``work``; returns the long report table."""
+    prepared, status = _prepare_once(spark, lines, work, by)
+    return materialize_reports(spark, insight_frames(prepared, by, status), by, os.path.join(work, "reports"), threads)
+
+
 def insight_reports(prepared: DataFrame, by: Sequence[str] = CATALOG) -> dict[str, DataFrame]:
     out: dict[str, DataFrame] = {"insight_status": insight_status(prepared, by)}
     for section in INSIGHT_SECTIONS.values():

@@ -349,11 +349,11 @@ def insight_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def all_insights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.all_insights(analysis.persist_prepared(prepared(spark, tables_dir)))
+    return analysis.run_all_insights(spark, lines(spark, tables_dir), scratch_path(spark, "all-insights"))
 
 
 def full_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.full_analysis(analysis.persist_prepared(prepared(spark, tables_dir)))
+    return analysis.run_full_analysis(spark, lines(spark, tables_dir), scratch_path(spark, "full-analysis"))
 
 
 def analyze_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
