@@ -357,13 +357,15 @@ def full_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analyze_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = RunStore(spark, scratch_path(spark, "run-store"))
+    work = scratch_path(spark, "upload")
+    store = RunStore(spark, os.path.join(work, "store"))
     return upload.analyze_exports(
         spark,
         read_table(spark, tables_dir, "export_files"),
         lines(spark, tables_dir),
         read_table(spark, tables_dir, "accounts"),
         store,
+        os.path.join(work, "analysis"),
     )
 
 
