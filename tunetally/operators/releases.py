@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tunetally import CATALOG
 from tunetally.functions.columns import as_double, round_even, round_money, stream_rate, sum_if, zero_if_null
 from tunetally.operators.prepare import RELEASE_TYPES, release_catalogs
-from tunetally.operators.reports import top_k
+from tunetally.operators.reports import distinct_counts, top_k
 
 def _streaming() -> Column:
     """True on streaming lines."""
@@ -55,11 +55,13 @@ def release_type_summary(prepared: DataFrame, by: Sequence[str] = CATALOG) -> Da
     g = prepared.groupBy(*by, "release_type").agg(
         F.sum("quantity").alias("Q"),
         F.sum("earnings").alias("E"),
-        F.count_distinct("upc").alias("release_count"),
-        F.count_distinct("title").alias("track_count"),
         sum_if(_streaming(), "quantity").alias("SQ"),
         sum_if(_streaming(), "gross_earnings").alias("SG"),
     )
+    counts = distinct_counts(prepared, {"release_count": "upc", "track_count": "title"}, [*by, "release_type"])
+    g = g.join(counts, [*by, "release_type"], "left").withColumns(
+        {"release_count": zero_if_null("release_count"), "track_count": zero_if_null("track_count")}
+    )
     totals = prepared.groupBy(*by).agg(F.sum("earnings").alias("TE"), F.sum("quantity").alias("TQ"))
     out = _with_release_data(g, prepared, by).join(totals, list(by))
     e = F.bround("E", 2)

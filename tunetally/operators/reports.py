@@ -58,15 +58,28 @@ def top_k(df: DataFrame, k: int | None, order: Sequence[Column], partition: Sequ
     return ranked if k is None else ranked.filter(F.col(name) <= k)
 
 
+def distinct_counts(prepared: DataFrame, columns: dict[str, str | Column], by: Sequence[str] = CATALOG) -> DataFrame:
+    """Exact distinct non-null counts of several columns per catalog.
+
+    One union of (catalog, column, value) rows is de-duplicated with a partial
+    aggregate and counted per column, instead of one multi-distinct aggregate
+    that expands every line once per column.
+    """
+    parts = None
+    for name, column in columns.items():
+        value = F.col(column) if isinstance(column, str) else column
+        part = prepared.filter(value.isNotNull()).select(*by, F.lit(name).alias("_dim"), value.cast("string").alias("_v"))
+        parts = part if parts is None else parts.unionByName(part)
+    values = parts.distinct()
+    return values.groupBy(*by).agg(*[F.count_if(F.col("_dim") == name).alias(name) for name in columns])
+
+
 def overview(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Headline figures per catalog."""
     P = ~_streaming()
     agg = prepared.groupBy(*by).agg(
         F.sum("earnings").alias("E"),
         F.sum("quantity").alias("Q"),
-        F.count_distinct("title").alias("unique_songs"),
-        F.count_distinct("store").alias("unique_platforms"),
-        F.count_distinct("country").alias("unique_countries"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         sum_if(_streaming(), "quantity").alias("SQ"),
@@ -74,22 +87,30 @@ def overview(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
         sum_if(_streaming(), "earnings").alias("SE"),
         sum_if(P, "earnings").alias("PE"),
         sum_if(P, "quantity").alias("PQ"),
-        F.array_sort(F.collect_set(F.when(P, F.col("store")))).alias("non_streaming_platforms"),
     )
-    return agg.select(
+    purchase = (
+        prepared.filter(P & F.col("store").isNotNull())
+        .select(*by, "store")
+        .distinct()
+        .groupBy(*by)
+        .agg(F.array_sort(F.collect_list("store")).alias("non_streaming_platforms"))
+    )
+    counts = distinct_counts(
+        prepared, {"unique_songs": "title", "unique_platforms": "store", "unique_countries": "country"}, by
+    )
+    out = agg.join(counts, list(by), "left").join(purchase, list(by), "left")
+    return out.select(
         *by,
         round_money("E").alias("total_earnings"),
         F.col("Q").alias("total_streams"),
-        "unique_songs",
-        "unique_platforms",
-        "unique_countries",
+        *[zero_if_null(c).alias(c) for c in ("unique_songs", "unique_platforms", "unique_countries")],
         "first_month",
         "last_month",
         F.when(F.col("SQ") > 0, round_even(as_double("SG") / as_double("SQ"), 4)).otherwise(0.0).alias("avg_per_stream"),
         round_money(zero_if_null("SE", "decimal(38,10)")).alias("streaming_earnings"),
         round_money(zero_if_null("PE", "decimal(38,10)")).alias("download_earnings"),
         zero_if_null("PQ").alias("download_units"),
-        "non_streaming_platforms",
+        F.coalesce("non_streaming_platforms", F.array().cast("array<string>")).alias("non_streaming_platforms"),
     )
 
 
@@ -403,19 +424,20 @@ def ownership_summary(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataF
     full = F.col("team_percentage") >= 100.0
     agg = prepared.groupBy(*by).agg(
         F.bool_or("has_share_column").alias("has_share"),
-        F.count_distinct(F.when(full, F.col("title"))).alias("full_songs"),
         zero_if_null(sum_if(full, "earnings"), "decimal(38,10)").alias("FE"),
-        F.count_distinct(F.when(~full, F.col("title"))).alias("partial_songs"),
         zero_if_null(sum_if(~full, "earnings"), "decimal(38,10)").alias("PE"),
         F.sum("gross_earnings").alias("G"),
         F.sum("earnings").alias("E"),
     )
+    songs = distinct_counts(
+        prepared, {"full_songs": F.when(full, F.col("title")), "partial_songs": F.when(~full, F.col("title"))}, by
+    )
     g = as_double("G")
-    return agg.filter("has_share").select(
+    return agg.filter("has_share").join(songs, list(by), "left").select(
         *by,
-        "full_songs",
+        zero_if_null("full_songs").alias("full_songs"),
         round_money("FE").alias("full_earnings"),
-        "partial_songs",
+        zero_if_null("partial_songs").alias("partial_songs"),
         round_money("PE").alias("partial_earnings"),
         round_money("G").alias("gross_earnings"),
         round_money("E").alias("net_earnings"),

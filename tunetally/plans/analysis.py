@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from tunetally import CATALOG
 from tunetally.operators import anomalies, drilldown, forecasts, rates, releases, reports, segments, statistics
 from tunetally.operators.rates import matrix_cells
+from tunetally.operators.reports import distinct_counts
 
 Report = Callable[..., DataFrame]
 
@@ -121,10 +122,12 @@ def insight_status(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFram
     """One row per catalog and insight section: whether it can be computed, and why not."""
     facts = prepared.groupBy(*by).agg(
         F.bool_or("is_streaming").alias("has_streaming"),
-        F.count_distinct("title").alias("songs"),
-        F.count_distinct("sale_month").alias("months"),
         F.bool_or(F.col("upc").isNotNull()).alias("has_upc"),
     )
+    counts = distinct_counts(prepared, {"songs": "title", "months": "sale_month"}, by)
+    facts = facts.join(counts, list(by), "left").withColumns(
+        {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("songs", "months")}
+    )
     cells = matrix_cells(prepared, by).select(*by).distinct().withColumn("has_cell", F.lit(True))
     facts = facts.join(cells, list(by), "left")
     no_streaming = F.when(~F.col("has_streaming"), F.lit("no_streaming"))
