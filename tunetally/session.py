@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[tuple[int, str]] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
@@ -69,17 +71,18 @@ def ship_packages(spark: SparkSession, *package_dirs: str) -> None:
     import shutil
 
     context_id = id(spark.sparkContext)
-    for package_dir in package_dirs:
-        key = (context_id, os.path.abspath(package_dir))
-        if key in _SHIPPED:
-            continue
-        name = os.path.basename(os.path.abspath(package_dir))
-        staging = tempfile.mkdtemp(prefix=f"{name}-code-")
-        archive = shutil.make_archive(
-            os.path.join(staging, name),
-            "zip",
-            root_dir=os.path.dirname(os.path.abspath(package_dir)),
-            base_dir=name,
-        )
-        spark.sparkContext.addPyFile(archive)
-        _SHIPPED.add(key)
+    with _SHIP_LOCK:
+        for package_dir in package_dirs:
+            key = (context_id, os.path.abspath(package_dir))
+            if key in _SHIPPED:
+                continue
+            name = os.path.basename(os.path.abspath(package_dir))
+            staging = tempfile.mkdtemp(prefix=f"{name}-code-")
+            archive = shutil.make_archive(
+                os.path.join(staging, name),
+                "zip",
+                root_dir=os.path.dirname(os.path.abspath(package_dir)),
+                base_dir=name,
+            )
+            spark.sparkContext.addPyFile(archive)
+            _SHIPPED.add(key)
