@@ -117,3 +117,33 @@ def test_spark_clusters_one_catalog(spark, data_dir):
     out = jobs.song_clusters_job(spark, f"{data_dir}/sf0.001")
     counts = out.groupBy("account_id").agg(F.countDistinct("segment").alias("k")).collect()
     assert counts and all(1 <= r.k <= 4 for r in counts)
+
+
+def test_release_type_anova_matches_numpy(spark, monkeypatch):
+    rates = {"Single": [0.004, 0.005, 0.0045], "EP": [0.003, 0.0032], "Album": [0.002, 0.0025, 0.0021, 0.0019], "Unknown": [0.01]}
+    rows = []
+    for t, values in rates.items():
+        for i, v in enumerate(values):
+            rows.append((1, f"{t}{i}", 1.0, 10, 1, 1, 1, v, t, 1))
+    feats = _features_frame(spark, rows)
+    monkeypatch.setattr(statistics, "_eligible_features", lambda prepared, by: feats)
+    monkeypatch.setattr(statistics, "release_catalogs", lambda prepared, by: spark.createDataFrame([(1,)], "account_id bigint"))
+    out = statistics.release_type_anova(None).collect()[0]
+    groups = [np.array(rates[t]) for t in ("Single", "EP", "Album")]
+    allv = np.concatenate(groups)
+    ssb = sum(len(g) * (g.mean() - allv.mean()) ** 2 for g in groups)
+    ssw = sum(((g - g.mean()) ** 2).sum() for g in groups)
+    f = (ssb / 2) / (ssw / (len(allv) - 3))
+    assert (out.groups, out.n) == (3, 9)
+    assert out.f_stat == pytest.approx(f, rel=1e-9)
+    assert out.p == pytest.approx(f_upper_tail([f], [2], [6])[0], rel=1e-9)
+    assert out.significant == (out.p < 0.05)
+
+
+def test_release_type_anova_without_spread_has_p_one(spark, monkeypatch):
+    rows = [(1, f"s{i}", 1.0, 10, 1, 1, 1, 0.004 if i < 3 else 0.002, "Single" if i < 3 else "Album", 1) for i in range(6)]
+    feats = _features_frame(spark, rows)
+    monkeypatch.setattr(statistics, "_eligible_features", lambda prepared, by: feats)
+    monkeypatch.setattr(statistics, "release_catalogs", lambda prepared, by: spark.createDataFrame([(1,)], "account_id bigint"))
+    out = statistics.release_type_anova(None).collect()[0]
+    assert out.f_stat is None and out.p == 1.0 and not out.significant and out.confidence == "low"
