@@ -217,6 +217,44 @@ def prepare_lines(lines: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     return with_releases(with_streaming(typed_lines(lines), by), by)
 
 
+# Attributes of a prepared line that reports group by, filter on or count.
+CELL_KEYS = [
+    "sale_month",
+    "month",
+    "year",
+    "quarter",
+    "title",
+    "store",
+    "country",
+    "upc",
+    "release_type",
+    "release_name",
+    "track_count",
+    "is_album_name_entry",
+    "team_percentage",
+    "full_ownership",
+    "has_share_column",
+    "is_streaming",
+]
+
+
+def sale_cells(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
+    """Prepared lines summed per catalog and every attribute a report uses.
+
+    Every report sums units and earnings, counts distinct attribute values or
+    takes minima and maxima, so it gives the same result on these cells as on
+    the lines.  Repeated and split lines collapse, line-only columns (file,
+    position, artist, ISRC, ...) are gone, and a report with many branches
+    reads one compact table instead of re-deriving prepared lines per branch.
+    """
+    keys = _keys(by, *CELL_KEYS)
+    return prepared.groupBy(*keys).agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("earnings").alias("earnings"),
+        F.sum("gross_earnings").alias("gross_earnings"),
+    )
+
+
 def release_catalogs(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Catalogs with at least one valid release code."""
     return prepared.filter(F.col("upc").isNotNull()).select(*by).distinct()

@@ -218,10 +218,10 @@ def analysis_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: Da
 
 
 def _prepare_once(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Prepared lines and the insight status, each written once under ``work`` and read back."""
-    from tunetally.operators.prepare import prepare_lines
+    """Sale cells of the prepared lines and the insight status, each written once under ``work``."""
+    from tunetally.operators.prepare import prepare_lines, sale_cells
 
-    prepared = write_prepared(spark, prepare_lines(lines, by), os.path.join(work, "prepared"))
+    prepared = write_prepared(spark, sale_cells(prepare_lines(lines, by), by), os.path.join(work, "cells"))
     status_path = os.path.join(work, "status")
     insight_status(prepared, by).write.mode("overwrite").parquet(status_path)
     return prepared, spark.read.parquet(status_path)

@@ -43,6 +43,15 @@ def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.prepare_lines(lines(spark, tables_dir))
 
 
+def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared lines summed into sale cells, written once to the shared checkpoint folder.
+
+    Reports with many branches read this instead of re-deriving prepared
+    lines in every branch; the checkpoint also cuts the lineage.
+    """
+    return prepare.sale_cells(prepared(spark, tables_dir)).checkpoint(eager=True)
+
+
 # -- preparation -------------------------------------------------------------
 def clean_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.clean_sales(lines(spark, tables_dir))
@@ -86,7 +95,7 @@ def enrich_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- reports ---------------------------------------------------------------
 def overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.overview(prepared(spark, tables_dir))
+    return reports.overview(cells(spark, tables_dir))
 
 
 def monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,11 +119,11 @@ def country_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def concentration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.concentration(prepared(spark, tables_dir))
+    return reports.concentration(cells(spark, tables_dir))
 
 
 def growth_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.growth_analysis(prepared(spark, tables_dir))
+    return reports.growth_analysis(cells(spark, tables_dir))
 
 
 def platform_song_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +139,7 @@ def high_volume_low_value_markets_job(spark: SparkSession, tables_dir: str) -> D
 
 
 def catalog_excluding_top_song_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.catalog_excluding_top_song(prepared(spark, tables_dir))
+    return reports.catalog_excluding_top_song(cells(spark, tables_dir))
 
 
 def ownership_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +179,7 @@ def cross_released_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_type_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_summary(prepared(spark, tables_dir))
+    return releases.release_type_summary(cells(spark, tables_dir))
 
 
 def release_type_monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,11 +187,11 @@ def release_type_monthly_trend_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def release_type_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_performance(prepared(spark, tables_dir))
+    return releases.release_type_performance(cells(spark, tables_dir))
 
 
 def release_type_rate_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_rate_gap(prepared(spark, tables_dir))
+    return releases.release_type_rate_gap(cells(spark, tables_dir))
 
 
 def cross_release_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,11 +203,11 @@ def single_capture_summary_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def platform_by_release_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.platform_by_release_type(prepared(spark, tables_dir))
+    return releases.platform_by_release_type(cells(spark, tables_dir))
 
 
 def release_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_recommendations(prepared(spark, tables_dir))
+    return releases.release_recommendations(cells(spark, tables_dir))
 
 
 def variant_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,41 +257,41 @@ def rate_by_country_month_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def song_rate_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.song_rate_drivers(prepared(spark, tables_dir))
+    return rates.song_rate_drivers(cells(spark, tables_dir))
 
 
 def song_rate_by_platform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.song_rate_by_platform(prepared(spark, tables_dir))
+    return rates.song_rate_by_platform(cells(spark, tables_dir))
 
 
 def song_rate_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.song_rate_by_country(prepared(spark, tables_dir))
+    return rates.song_rate_by_country(cells(spark, tables_dir))
 
 
 def platform_country_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.platform_country_matrix(prepared(spark, tables_dir))
+    return rates.platform_country_matrix(cells(spark, tables_dir))
 
 
 def platform_country_extremes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.platform_country_extremes(prepared(spark, tables_dir))
+    return rates.platform_country_extremes(cells(spark, tables_dir))
 
 
 
 # -- statistics ------------------------------------------------------------
 def song_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics.song_features(prepared(spark, tables_dir))
+    return statistics.song_features(cells(spark, tables_dir))
 
 
 def feature_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics.feature_correlations(prepared(spark, tables_dir))
+    return statistics.feature_correlations(cells(spark, tables_dir))
 
 
 def correlation_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics.correlation_findings(prepared(spark, tables_dir))
+    return statistics.correlation_findings(cells(spark, tables_dir))
 
 
 def release_type_anova_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics.release_type_anova(prepared(spark, tables_dir))
+    return statistics.release_type_anova(cells(spark, tables_dir))
 
 
 
@@ -322,30 +331,30 @@ def seasonal_pattern_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_by_release_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasts.forecast_by_release_type(prepared(spark, tables_dir))
+    return forecasts.forecast_by_release_type(cells(spark, tables_dir))
 
 
 
 # -- segments --------------------------------------------------------------
 def segment_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_features(prepared(spark, tables_dir))
+    return segments.segment_features(cells(spark, tables_dir))
 
 
 def song_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.song_clusters(prepared(spark, tables_dir))
+    return segments.song_clusters(cells(spark, tables_dir))
 
 
 def segment_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_labels(prepared(spark, tables_dir))
+    return segments.segment_labels(cells(spark, tables_dir))
 
 
 def segment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_summary(prepared(spark, tables_dir))
+    return segments.segment_summary(cells(spark, tables_dir))
 
 
 # -- whole analyses -------------------------------------------------------------
 def insight_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.insight_status(prepared(spark, tables_dir))
+    return analysis.insight_status(cells(spark, tables_dir))
 
 
 def all_insights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
