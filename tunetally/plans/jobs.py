@@ -43,13 +43,33 @@ def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.prepare_lines(lines(spark, tables_dir))
 
 
+# Above this input size a report with many branches reads sale cells written
+# once, instead of deriving prepared lines again in every branch.
+MATERIALIZE_ABOVE_BYTES = 256 * 1024 * 1024
+
+
+def table_bytes(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Stored size of a table, from the file system listing."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(os.path.join(tables_dir, f"{name}.parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
 def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared lines summed into sale cells, written once to the shared checkpoint folder.
+    """Input of reports with many branches.
 
-    Reports with many branches read this instead of re-deriving prepared
-    lines in every branch; the checkpoint also cuts the lineage.
+    Large inputs: prepared lines summed into sale cells and written once as
+    Parquet to the shared checkpoint folder (one scan of the line table, and
+    lineage cut), then read back.  Small inputs: the prepared lines as they
+    are, since a second job would cost more than the repeated scans.
     """
-    return prepare.sale_cells(prepared(spark, tables_dir)).checkpoint(eager=True)
+    prepared_lines = prepared(spark, tables_dir)
+    if table_bytes(spark, tables_dir, "royalty_lines") <= MATERIALIZE_ABOVE_BYTES:
+        return prepared_lines
+    path = scratch_path(spark, "sale-cells")
+    prepare.sale_cells(prepared_lines).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # -- preparation -------------------------------------------------------------
