@@ -1,12 +1,13 @@
 """Whole analyses: every report and insight section over one prepared table.
 
-``full_analysis`` and ``all_insights`` compute all their reports from one
-prepared-lines table and return them as one long table of JSON rows (the
-shape the report store keeps), or as a dict of typed DataFrames.
-
-To run at scale the prepared lines are written once to a table in the shared
-checkpoint folder (so every report reads the same parsed, classified lines
-and the lineage is cut), and each report then runs as its own small Spark
+``run_full_analysis`` and ``run_all_insights`` compute all their reports
+from one table of sale cells and return them as one long table of JSON rows
+(the shape the report store keeps); ``analysis_frames`` and
+``insight_frames`` give the same reports as typed DataFrames by name.
+
+To run at scale the sale cells are written once to a table in the shared
+checkpoint folder (so every report reads the same parsed, classified and
+summed lines, and the lineage is cut), and each report then runs as its own small Spark
 job, several at a time from a thread pool, writing its rows under
 ``report=<name>``.  Small independent plans keep adaptive re-planning cheap;
 one union of seventy report plans does not.
@@ -18,7 +19,6 @@ import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,17 +164,6 @@ def report_rows(name: str, report: DataFrame, by: Sequence[str]) -> DataFrame:
     return clean.select(*by, F.lit(name).alias("report"), F.to_json(F.struct(*rest)).alias("row"))
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def persist_prepared(prepared: DataFrame) -> DataFrame:
-    return prepared.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def write_prepared(spark: SparkSession, prepared: DataFrame, path: str) -> DataFrame:
     """Write prepared lines once and read them back, so later jobs share them without lineage."""
     prepared.write.mode("overwrite").parquet(path)
@@ -237,41 +226,3 @@ def run_all_insights(spark: SparkSession, lines: DataFrame, work: str, by: Seque
     """Prepare ``lines`` once, then write every insight report under ``work``; returns the long report table."""
     prepared, status = _prepare_once(spark, lines, work, by)
     return materialize_reports(spark, insight_frames(prepared, by, status), by, os.path.join(work, "reports"), threads)
-
-
-def insight_reports(prepared: DataFrame, by: Sequence[str] = CATALOG) -> dict[str, DataFrame]:
-    out: dict[str, DataFrame] = {"insight_status": insight_status(prepared, by)}
-    for section in INSIGHT_SECTIONS.values():
-        for name, fn in section.items():
-            out[name] = fn(prepared, by)
-    return out
-
-
-def all_insights(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """All eight insight sections per catalog as long JSON rows, led by the section status rows.
-
-    Rows of a section appear only for catalogs where the section is available.
-    """
-    status = insight_status(prepared, by)
-    frames = [report_rows("insight_status", status, by)]
-    for section, members in INSIGHT_SECTIONS.items():
-        open_catalogs = status.filter((F.col("section") == section) & F.col("available")).select(*by)
-        for name, fn in members.items():
-            frames.append(report_rows(name, fn(prepared, by).join(open_catalogs, list(by), "left_semi"), by))
-    return _union(frames)
-
-
-def full_analysis(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """The core, drill-down and release reports plus all insight sections, as long JSON rows."""
-    frames = []
-    for name, fn in CORE_REPORTS.items():
-        frames.append(report_rows(name, fn(prepared, by), by))
-    frames.append(all_insights(prepared, by))
-    return _union(frames)
-
-
-def full_analysis_reports(prepared: DataFrame, by: Sequence[str] = CATALOG) -> dict[str, DataFrame]:
-    """The same reports as typed DataFrames, by name."""
-    out = {name: fn(prepared, by) for name, fn in CORE_REPORTS.items()}
-    out.update(insight_reports(prepared, by))
-    return out
