@@ -37,7 +37,10 @@ def test_matches_reference_sql_on_smallest_scale(spark, small_dir, name):
     assert not compare_frames(got, ref)
 
 
-@pytest.mark.parametrize("name", ["concentration", "song_rate_drivers", "release_recommendations", "segment_features"])
+@pytest.mark.parametrize(
+    "name",
+    ["concentration", "song_rate_drivers", "release_recommendations", "segment_features", "yearly_trend", "platform_song_matrix", "release_type_rate_shifts"],
+)
 def test_written_sale_cells_give_the_same_result(spark, odd_dir, name, monkeypatch):
     monkeypatch.setattr(jobs, "MATERIALIZE_ABOVE_BYTES", 0)
     got = getattr(jobs, f"{name}_job")(spark, odd_dir).toPandas()

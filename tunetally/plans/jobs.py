@@ -123,7 +123,7 @@ def monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def yearly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.yearly_trend(prepared(spark, tables_dir))
+    return reports.yearly_trend(cells(spark, tables_dir))
 
 
 def song_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def growth_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def platform_song_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.platform_song_matrix(prepared(spark, tables_dir))
+    return reports.platform_song_matrix(cells(spark, tables_dir))
 
 
 def high_value_markets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def release_type_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_type_monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_monthly_trend(prepared(spark, tables_dir))
+    return releases.release_type_monthly_trend(cells(spark, tables_dir))
 
 
 def release_type_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +219,7 @@ def cross_release_performance_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def single_capture_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.single_capture_summary(prepared(spark, tables_dir))
+    return releases.single_capture_summary(cells(spark, tables_dir))
 
 
 def platform_by_release_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,11 +253,11 @@ def rate_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_by_release_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_release_type(prepared(spark, tables_dir))
+    return rates.rate_by_release_type(cells(spark, tables_dir))
 
 
 def rate_by_release_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_release_name(prepared(spark, tables_dir))
+    return rates.rate_by_release_name(cells(spark, tables_dir))
 
 
 def rate_by_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,7 +265,7 @@ def rate_by_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rate_by_release_type_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_release_type_quarter(prepared(spark, tables_dir))
+    return rates.rate_by_release_type_quarter(cells(spark, tables_dir))
 
 
 def rate_by_platform_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +329,7 @@ def geographic_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_type_rate_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.release_type_rate_shifts(prepared(spark, tables_dir))
+    return anomalies.release_type_rate_shifts(cells(spark, tables_dir))
 
 
 
