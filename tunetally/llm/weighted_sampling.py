@@ -15,9 +15,11 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tunetally.llm.blocks import TextBlock, mix, text_blocks
 from tunetally.llm.tables import prepare_workers
@@ -28,58 +30,64 @@ _SLICE = 16
 
 @lru_cache(maxsize=1)
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """65,536 equally likely values each of r, ln c and b, indexed by bits of a hash."""
+    """65,536 equally likely values each of ln c, r and b, indexed by bits of a hash."""
     random = np.random.Generator(np.random.PCG64(20240229))
-    r = random.gamma(2.0, 1.0, 1 << 16)
-    return r.astype(np.float32), np.log(random.gamma(2.0, 1.0, 1 << 16)).astype(np.float32), random.random(1 << 16, np.float32)
+    return np.log(random.gamma(2.0, 1.0, 1 << 16)).astype(np.float32), random.gamma(2.0, 1.0, 1 << 16), random.random(1 << 16)
 
 
-def _bags(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of the block, and per text and word: the word's index and count; bounds by text."""
-    words = block.words(lower=True)
-    terms, index = np.unique(words.hashes(), return_inverse=True)
-    owner = np.repeat(np.arange(len(block)), words.counts)
-    keys, counts = np.unique(owner * max(len(terms), 1) + index, return_counts=True)
-    owners, places = np.divmod(keys, max(len(terms), 1))
-    return terms, places, counts, np.searchsorted(owners, np.arange(len(block) + 1))
+@lru_cache(maxsize=1024)
+def _levels(weight: int) -> np.ndarray:
+    """-r * (t - b) - r of a word with this weight, for each draw of r and b."""
+    _, r, b = _draws()
+    return (-r * (np.floor(np.log(weight) / r + b) - b + 1)).astype(np.float32)
 
 
 def weighted_samples(block: TextBlock, samples: int = SAMPLES) -> np.ndarray:
     """One row of 16-bit sample ids per text; a text without words has only zeros."""
-    terms, places, counts, bounds = _bags(block)
+    words = block.words(lower=True)
     out = np.zeros((len(block), samples), np.uint16)
-    filled = np.flatnonzero(np.diff(bounds))
+    filled = np.flatnonzero(words.counts)
     if not len(filled):
         return out
-    most = int(counts.max()) + 1
-    pairs, element = np.unique(places * most + counts, return_inverse=True)
-    hashes, log_weight = terms[pairs // most], np.log(pairs % most).astype(np.float32)[:, None]
-    r_of, log_c_of, b_of = _draws()
-    low = np.uint64(0xFFFF)
+    index, terms = pd.factorize(words.hashes())
+    owner = np.repeat(np.arange(len(block)), words.counts)
+    # One element per text and distinct word; equal (count, word) pairs share their scores.
+    keys, counts = np.unique(owner * len(terms) + index, return_counts=True)
+    owners, places = np.divmod(keys, len(terms))
+    element, pairs = pd.factorize(counts * len(terms) + places)
+    weights, places = np.divmod(pairs, len(terms))
+    order = np.argsort(weights, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    element, hashes, starts = rank[element], terms[places[order]], np.searchsorted(owners, filled)
+    levels, firsts = np.unique(weights[order], return_index=True)
+    spans = list(zip(levels.tolist(), firsts, [*firsts[1:], len(order)], strict=True))
+    log_c = _draws()[0]
+    scores = np.empty((len(order), _SLICE), np.float32)
     for start in range(0, samples, _SLICE):
-        numbers = np.arange(start + 1, min(start + _SLICE, samples) + 1, dtype=np.uint64)
-        draw = mix(hashes[:, None] + numbers * np.uint64(0xA24BAED4963EE407))
-        r, b = r_of[draw & low], b_of[(draw >> np.uint64(16)) & low]
-        level = np.floor(log_weight / r + b)
-        score = log_c_of[(draw >> np.uint64(32)) & low] - r * (level - b + 1)
-        least = np.minimum.reduceat(score[element], bounds[filled], axis=0)
+        width = min(_SLICE, samples - start)
+        for k in range(width):
+            draw = hashes * (mix(np.array([start + k + 1], np.uint64)) | np.uint64(1))
+            scores[:, k] = log_c[(draw >> np.uint64(48)).view(np.int64)]
+            other = ((draw >> np.uint64(32)) & np.uint64(0xFFFF)).view(np.int64)
+            for weight, first, last in spans:
+                scores[first:last, k] += _levels(weight)[other[first:last]]
+        least = np.minimum.reduceat(scores[element], starts, axis=0)[:, :width]
         # A word's level fixes its score, so equal scores stand for equal picks.
-        out[filled, start : start + len(numbers)] = mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)
+        out[filled, start : start + width] = mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)
     return out
 
 
 def _print(columns: list[str], samples: int):
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(iter([batch]), columns[0]):
-                arrays = [block.rows.column(i) for i, name in enumerate(block.rows.schema.names) if name not in columns]
-                for column in columns:
-                    texts = TextBlock(block.rows, column)
-                    raw = weighted_samples(texts, samples).astype(">u2")
-                    missing = block.column(column).is_null().to_pylist()
-                    arrays.append(pa.array([None if gone else row.tobytes().hex() for row, gone in zip(raw, missing, strict=True)], pa.string()))
-                names = [name for name in block.rows.schema.names if name not in columns]
-                yield pa.RecordBatch.from_arrays(arrays, names=[*names, *columns])
+        for block in text_blocks(batches, columns[0]):
+            names = [name for name in block.rows.schema.names if name not in columns]
+            # All text columns together: words that they share are scored once.
+            texts = pa.concat_arrays([block.column(column).cast(pa.large_string()) for column in columns])
+            raw = weighted_samples(TextBlock(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"), samples).astype(">u2")
+            prints = pa.array([row.tobytes().hex() if there else None for row, there in zip(raw, texts.is_valid().to_pylist(), strict=True)], pa.string())
+            arrays = [prints.slice(i * len(block), len(block)) for i in range(len(columns))]
+            yield pa.RecordBatch.from_arrays([*map(block.column, names), *arrays], names=[*names, *columns])
 
     return fingerprints
 
@@ -96,8 +104,12 @@ def text_fingerprints(rows: DataFrame, columns: list[str], samples: int = SAMPLE
     return rows.select(*[f"`{field.name}`" for field in kept], *[f"`{c}`" for c in columns]).mapInArrow(_print(columns, samples), schema)
 
 
-def likeness(a: Column, b: Column, samples: int = SAMPLES) -> Column:
-    """Share of equal samples of two fingerprints, an estimate of generalised Jaccard similarity."""
-    part = lambda text, i: F.substring(text, i * 4 + 1, F.lit(4))
-    same = F.aggregate(F.sequence(F.lit(0), F.lit(samples - 1)), F.lit(0), lambda n, i: n + (part(a, i) == part(b, i)).cast("int"))
-    return same / F.lit(float(samples))
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Share of equal samples of two fingerprints, an estimate of generalised Jaccard similarity; null if one is null."""
+    there = (a.notna() & b.notna()).to_numpy()
+    near = np.full(len(a), np.nan)
+    if there.any():
+        left, right = (np.frombuffer("".join(x[there]).encode(), np.uint32).reshape(there.sum(), -1) for x in (a, b))
+        near[there] = (left == right).mean(axis=1)
+    return pd.Series(near).astype("Float64")
