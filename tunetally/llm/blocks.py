@@ -182,11 +182,16 @@ class SortedHashes:
     def __init__(self, codes: np.ndarray) -> None:
         hashes = codes.astype(np.uint64) * np.uint64(_ODD)
         self.order = np.argsort(hashes, kind="stable")
+        self.size = len(codes)
         self.hashes = np.append(hashes[self.order], np.uint64(0xFFFFFFFFFFFFFFFF))
         bits = max(4, int(len(codes)).bit_length() + 1)
         self.shift = np.uint64(64 - bits)
         self.first = np.searchsorted(self.hashes[:-1], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
 
+    def __getstate__(self) -> dict:
+        """Tasks only look codes up, so the order of the values stays behind."""
+        return self.__dict__ | {"order": None}
+
     def find(self, codes: np.ndarray) -> np.ndarray:
         """Place of each code in the sorted order, or -1."""
         hashes = codes * np.uint64(_ODD)
@@ -197,6 +202,6 @@ class SortedHashes:
             at[late] += 1
             there[late] = self.hashes[at[late]]
             late = late[there[late] < hashes[late]]
-        missing = (there != hashes) | (at >= len(self.order))
+        missing = (there != hashes) | (at >= self.size)
         at[missing] = -1
         return at
