@@ -3,8 +3,8 @@
 Spark counts which byte follows which context of up to five bytes in the texts to
 learn from. The counts form a trie, held level by level in sorted hash arrays. A byte
 is coded in the longest context that knows it. Each context that does not know it
-costs an escape, whose chance is the number of different bytes seen there against all
-bytes seen, and the bytes it does know are excluded from the shorter contexts.
+costs an escape. Of n times that a byte was seen in a context, half a time counts for
+escaping (method D), so contexts with many different bytes escape more. The bytes a context does know are excluded from the shorter ones.
 A text ends with an end mark, so the chances of all texts sum to one.
 
 A word model with add-one smoothing over the same texts serves as the plain baseline.
@@ -79,6 +79,7 @@ class ByteTrie:
         self.levels = []
         below = None
         for codes, counts in levels:
+            counts = 2 * counts - 1
             owners, where = np.unique(codes >> np.uint64(BITS), return_inverse=True)
             total, kinds = np.bincount(where, counts, len(owners)), np.bincount(where, minlength=len(owners)).astype(float)
             left = np.zeros(len(owners))
