@@ -174,7 +174,8 @@ def _second_look(members: DataFrame, joined: DataFrame, sets: DataFrame, percent
             F.ceil(F.col("n") / CELL_DOCUMENTS).cast("int").alias("column_cells"),
         )
     )
-    placed = labelled.join(mixed, "key").withColumns(
+    # Stored first, so that the join below can split a bucket with very many members.
+    placed = labelled.join(written(mixed, "mixed-buckets"), "key").withColumns(
         {
             "outside": F.col("component") != F.col("main"),
             "own_row": F.pmod(F.xxhash64("class"), "row_cells").cast("int"),
