@@ -11,7 +11,7 @@ so the share of equal samples estimates it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -78,7 +78,9 @@ def weighted_samples(block: TextBlock, samples: int = SAMPLES) -> np.ndarray:
     return out
 
 
-def _print(columns: list[str], samples: int):
+def fingerprint_batches(columns: list[str], samples: int = SAMPLES) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function of :func:`text_fingerprints`; the text columns come last in its result."""
+
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, columns[0]):
             names = [name for name in block.rows.schema.names if name not in columns]
@@ -101,7 +103,7 @@ def text_fingerprints(rows: DataFrame, columns: list[str], samples: int = SAMPLE
     prepare_workers(rows.sparkSession)
     kept = [field for field in rows.schema.fields if field.name not in columns]
     schema = ", ".join([f"`{field.name}` {field.dataType.simpleString()}" for field in kept] + [f"`{c}` string" for c in columns])
-    return rows.select(*[f"`{field.name}`" for field in kept], *[f"`{c}`" for c in columns]).mapInArrow(_print(columns, samples), schema)
+    return rows.select(*[f"`{field.name}`" for field in kept], *[f"`{c}`" for c in columns]).mapInArrow(fingerprint_batches(columns, samples), schema)
 
 
 @F.pandas_udf(DoubleType())
