@@ -11,8 +11,10 @@ from boundary records.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,24 @@ from tunetally.sources.tables import read_table
 CACHED_PIECES = 300_000
 
 
+# A word of Latin letters with any punctuation after it.
+_LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+_PROBES = ("Word", "straße", "Été,", "naïve...", "end\").", "ÀÿÖ")
+
+
+def _visible_bytes() -> list[str]:
+    """Characters that byte-level vocabularies write for the 256 bytes: printable ones as they are, others from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
+
+
 class PieceTokenizer:
     """Token ids of whole texts from a tokenizer that never joins text across spaces.
 
     Texts are split at spaces and line feeds; each distinct piece is tokenised once
-    while it stays in the cache, which is emptied when full.
+    while it stays in the cache, which is emptied when full. Latin words go straight to
+    the vocabulary's merges if that gives the same ids as the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
@@ -39,20 +54,39 @@ class PieceTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._table = _visible_bytes()
+        self._forget()
+        self._direct = all(self._latin(word) == self._tokenizer.encode(word, add_special_tokens=False).ids for word in _PROBES)
         self._forget()
 
     def _forget(self) -> None:
         self._place: dict[str, int] = {}
+        self._parts: dict[str, list[int]] = {"": []}
         self._ids = np.zeros(1 << 16, np.uint32)
         self._bounds = [0]
 
+    def _part(self, text: str) -> list[int]:
+        ids = self._parts.get(text)
+        if ids is None:
+            visible = text if text.isascii() else "".join([self._table[byte] for byte in text.encode()])
+            ids = self._parts[text] = [token.id for token in self._model.tokenize(visible)]
+        return ids
+
+    def _latin(self, piece: str) -> list[int] | None:
+        found = _LATIN_WORD.fullmatch(piece)
+        return found and self._part(found[1].lower()) + self._part(found[2])
+
     def _learn(self, pieces: list[str]) -> None:
-        for encoded in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            ids, start = encoded.ids, self._bounds[-1]
-            if start + len(ids) > len(self._ids):
-                self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), len(ids)), np.uint32)])
-            self._ids[start : start + len(ids)] = ids
-            self._bounds.append(start + len(ids))
+        known = [self._latin(piece) if self._direct else None for piece in pieces]
+        others = [piece for piece, ids in zip(pieces, known, strict=True) if ids is None]
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        found = [next(encoded).ids if ids is None else ids for ids in known]
+        start, new = self._bounds[-1], np.fromiter(chain.from_iterable(found), np.uint32)
+        if start + len(new) > len(self._ids):
+            self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), len(new)), np.uint32)])
+        self._ids[start : start + len(new)] = new
+        self._bounds.extend((start + np.cumsum([len(ids) for ids in found])).tolist())
         self._place.update(zip(pieces, range(len(self._place), len(self._place) + len(pieces)), strict=True))
 
     def encode(self, texts: list[str], last_id: int) -> tuple[np.ndarray, np.ndarray]:
