@@ -24,7 +24,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executor never causes more than its own tasks to run again.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
