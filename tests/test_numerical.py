@@ -88,7 +88,7 @@ def test_holt_winters_recovers_exact_trend_and_season():
     assert np.allclose(forecast, expected, atol=1e-6)
 
 
-def test_kmeans_separates_groups_and_labels_them():
+def test_kmeans_separates_groups():
     rows = []
     groups = [(1000.0, 0.1, 0.004), (10.0, 0.9, 0.003), (5.0, 0.05, 0.02), (1.0, 0.0, 0.001)]
     for g, (earn, mom, rate) in enumerate(groups):
@@ -96,19 +96,21 @@ def test_kmeans_separates_groups_and_labels_them():
             rows.append({"title": f"g{g}-{i}", "total_earnings": earn + i * 0.01, "total_streams": 100, "per_stream": rate,
                          "platform_count": 3, "country_count": 2, "recent_momentum": mom})
     out = segments.cluster_catalog(pd.DataFrame(rows), segments.FEATURES)
-    by_group = out.groupby(out["title"].str[:2])["segment"].agg(lambda s: set(s))
-    assert all(len(v) == 1 for v in by_group)
-    labels = {k: next(iter(v)) for k, v in by_group.items()}
-    assert labels["g0"] == "Cash Cows" and labels["g1"] == "Rising Stars"
-    assert labels["g2"] == "Niche Performers" and labels["g3"] == "Underperformers"
-
-
-def test_repeated_labels_take_the_first_unused_name():
-    centroids = pd.DataFrame(
-        {"total_earnings": [9.0, 5.0, 4.0, 1.0], "recent_momentum": [0.9, 0.1, 0.2, 0.3], "per_stream": [0.1, 0.2, 0.3, 0.4]}
-    )
-    # The last two clusters both qualify as niche; the later one takes the first unused name.
-    assert segments.label_clusters(centroids) == ["Cash Cows", "Underperformers", "Niche Performers", "Rising Stars"]
+    by_group = out.groupby(out["title"].str[:2])["cluster"].agg(set).to_dict()
+    assert by_group == {"g0": {0}, "g1": {1}, "g2": {2}, "g3": {3}}
+
+
+def test_segment_names(spark):
+    rows = [
+        # Each name once.
+        (1, 0, 1000.0, 0.1, 0.004), (1, 1, 10.0, 0.9, 0.003), (1, 2, 5.0, 0.05, 0.02), (1, 3, 1.0, 0.0, 0.001),
+        # The last two clusters are both small and well paid; the later one takes the first free name.
+        (2, 0, 9.0, 0.9, 0.1), (2, 1, 5.0, 0.1, 0.2), (2, 2, 4.0, 0.2, 0.3), (2, 3, 1.0, 0.3, 0.4),
+    ]
+    centroids = spark.createDataFrame(rows, "account_id int, cluster int, total_earnings double, recent_momentum double, per_stream double")
+    named = segments.name_segments(centroids).orderBy("account_id", "cluster").collect()
+    assert [r.segment for r in named[:4]] == ["Cash Cows", "Rising Stars", "Niche Performers", "Underperformers"]
+    assert [r.segment for r in named[4:]] == ["Cash Cows", "Underperformers", "Niche Performers", "Rising Stars"]
 
 
 def test_spark_clusters_one_catalog(spark, data_dir):

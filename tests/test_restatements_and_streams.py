@@ -109,3 +109,15 @@ def test_streaming_split_covers_all_lines(spark):
     cells = monthly_earnings.store_month_cells(lines_frame(spark, rows))
     out = monthly_earnings.monthly_earnings_from_cells(cells).collect()[0]
     assert (out.streams, out.streaming_streams) == (11, 10)
+
+
+def test_line_stream_reads_a_file_and_a_folder_of_parts_alike(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/royalty_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "royalty_lines.parquet"))
+    counts = []
+    for i, folder in enumerate((small_dir, str(tmp_path))):
+        stream = monthly_earnings.read_line_stream(spark, folder, "royalty_lines.parquet")
+        query = stream.writeStream.format("memory").queryName(f"lines_{i}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        counts.append(spark.table(f"lines_{i}").count())
+    assert counts == [lines.count()] * 2
