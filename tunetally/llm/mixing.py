@@ -94,9 +94,9 @@ def _sizes_and_plan(docs: DataFrame, weights: Sequence[float], most: float, seed
     nearer = F.col("at.through") - F.col("at.rest") < F.col("at.rest") - (F.col("at.through") - F.col("at.words"))
     threshold = threshold.select("source", (F.col("at.place") + nearer.cast("int")).alias("threshold"))
     plan = budgets.join(threshold, same(budgets, threshold), "left").select(budgets["*"], "threshold")
-    # Without a crossing bucket the budget covers the whole source, or there is none.
-    everything = F.when(F.col("budget") > 0, BUCKETS * BUCKETS).otherwise(0)
-    return sized, written(plan.withColumn("threshold", F.coalesce("threshold", everything)), "mix-plan")
+    # No budget beyond the whole copies: nobody is taken once more, empty texts neither.
+    once_more = F.when(F.col("budget") > 0, F.coalesce("threshold", F.lit(BUCKETS * BUCKETS))).otherwise(0)
+    return sized, written(plan.withColumn("threshold", once_more), "mix-plan")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, seed: int = 1) -> DataFrame:
