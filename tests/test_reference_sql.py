@@ -37,11 +37,25 @@ def test_matches_reference_sql_on_smallest_scale(spark, small_dir, name):
     assert not compare_frames(got, ref)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["concentration", "song_rate_drivers", "release_recommendations", "segment_features", "yearly_trend", "platform_song_matrix", "release_type_rate_shifts"],
-)
-def test_written_sale_cells_give_the_same_result(spark, odd_dir, name, monkeypatch):
-    monkeypatch.setattr(jobs, "MATERIALIZE_ABOVE_BYTES", 0)
-    got = getattr(jobs, f"{name}_job")(spark, odd_dir).toPandas()
-    assert not compare_frames(got, duckdb_result(BY_QUERY[name], odd_dir))
+@pytest.mark.parametrize("name", ["song_breakdown", "overview", "song_rate_drivers", "growth_analysis", "catalog_rate", "release_type_yearly_trend"])
+def test_no_line_is_shuffled_before_it_is_summed(spark, small_dir, name, monkeypatch):
+    """Without broadcasts, every exchange above a scan of the lines has an aggregate in between."""
+    monkeypatch.setattr(jobs, "stored_sales", jobs.sales)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = getattr(jobs, f"{name}_job")(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    above = None
+    scans = 0
+    for line in plan.splitlines():
+        if "Exchange" in line:
+            above = "exchange"
+        elif "Aggregate" in line:
+            above = "aggregate"
+        elif "FileScan" in line:
+            scans += 1
+            assert above == "aggregate", plan
+    assert scans

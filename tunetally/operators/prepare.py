@@ -5,13 +5,11 @@ adds the calendar, grosses earnings up by the ownership share, marks each
 line streaming or purchase by its catalog's store classification, and
 attaches the release each line belongs to.
 
-Scale notes: both dimensions (stores per catalog, releases per catalog) are
-aggregates of the fact table, joined back on their keys.  They grow with the
-number of catalogs, so no broadcast is forced; adaptive execution broadcasts
-them when their measured size is under the threshold and otherwise runs a
-sort-merge join with skew splitting.  Album-name titles travel with the
-release row as a short array, so one join attaches the release type, name,
-track count and album-name marker.
+Scale notes: a store's type is fixed per catalog and store, a release's type
+and name per catalog and release code.  Reports therefore read ``sale_cells``:
+lines are summed by the columns a report needs first, and only the sums are
+joined to the stores and releases.  Both grow with the number of catalogs, so
+no broadcast is forced; Spark picks the join by measured size.
 """
 
 from __future__ import annotations
@@ -76,7 +74,10 @@ def typed_lines(lines: DataFrame) -> DataFrame:
             "month": month_label("sale_month"),
             "year": F.year("sale_month"),
             "quarter": F.concat(F.year("sale_month").cast("string"), F.lit("Q"), F.quarter("sale_month").cast("string")),
-            "gross_earnings": (as_double("earnings") / (F.col("team_percentage") / F.lit(100.0))).cast(MONEY),
+            # A share too small to divide by says nothing about the whole: gross then equals net.
+            "gross_earnings": F.coalesce(
+                F.try_divide(as_double("earnings"), F.col("team_percentage") / F.lit(100.0)).try_cast(MONEY), F.col("earnings")
+            ),
             "full_ownership": F.col("team_percentage") >= 100.0,
         }
     )
@@ -120,15 +121,16 @@ def classify_stores(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     )
 
 
-def with_streaming(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """Adds ``is_streaming``: false on a purchase store of the line's catalog."""
+def with_streaming(sales: DataFrame, typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
+    """Adds ``is_streaming`` to lines or sums of ``typed``: false on a purchase store of the catalog."""
     stores = classify_stores(typed, by).select(*by, "store", "is_purchase")
-    joined = typed.join(stores, [*by, "store"], "left")
+    joined = sales.join(stores, [*by, "store"], "left")
     return joined.withColumn("is_streaming", F.coalesce(~F.col("is_purchase"), F.lit(True))).drop("is_purchase")
 
 
 def split_streaming(lines: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    return with_streaming(typed_lines(lines), by).select(*_keys(by, "file_id", "row_order", "store", "is_streaming"))
+    typed = typed_lines(lines)
+    return with_streaming(typed, typed, by).select(*_keys(by, "file_id", "row_order", "store", "is_streaming"))
 
 
 def normalize_upc(lines: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
@@ -154,7 +156,7 @@ def album_name_entries(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFra
 
 
 def release_dimension(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """One row per catalog and valid upc: track count, type, name, album-name titles."""
+    """One row per catalog and valid upc: track count, type and name."""
     pairs = _pair_flags(typed, by)
     named = F.col("title").isNotNull()
     track = named & ~F.col("only_download")
@@ -165,7 +167,6 @@ def release_dimension(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFram
         F.count("title").alias("n_titles"),
         F.min(F.when(album, F.col("title"))).alias("min_album"),
         F.min(F.when(track, F.col("title"))).alias("min_track"),
-        F.collect_list(F.when(album, F.col("title"))).alias("album_titles"),
     )
     track_count = F.when(F.col("has_track"), F.col("n_tracks")).otherwise(F.col("n_titles")).cast("int")
     return per_upc.select(
@@ -176,9 +177,6 @@ def release_dimension(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFram
         F.coalesce(
             F.when(F.col("has_track"), F.col("min_album")), F.col("min_track"), F.col("min_album"), F.col("upc")
         ).alias("release_name"),
-        F.when(F.col("has_track"), F.col("album_titles"))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("album_names"),
     )
 
 
@@ -190,22 +188,28 @@ def name_releases(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     return release_dimension(typed, by).select(*by, "upc", "release_name")
 
 
-def with_releases(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """Adds release type, track count, release name and the album-name marker."""
-    dim = release_dimension(typed, by)
-    joined = typed.join(dim, [*by, "upc"], "left")
+def with_releases(sales: DataFrame, typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
+    """Adds release type, track count and release name to lines or sums of ``typed``."""
+    joined = sales.join(release_dimension(typed, by), [*by, "upc"], "left")
     no_upc = F.col("upc").isNull()
     return joined.withColumns(
         {
             "release_type": F.when(no_upc, F.lit("Unknown")).otherwise(F.col("release_type")),
             "release_name": F.when(no_upc, F.lit("Unknown")).otherwise(F.col("release_name")),
-            "is_album_name_entry": F.coalesce(F.array_contains("album_names", F.col("title")), F.lit(False)),
         }
-    ).drop("album_names")
+    )
+
+
+def with_album_names(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
+    """Adds ``is_album_name_entry``: the line's title names its release rather than a track."""
+    names = album_name_entries(typed, by).filter("is_album_name").select(*by, "upc", "title", "is_album_name")
+    joined = typed.join(names, [*by, "upc", "title"], "left")
+    return joined.withColumn("is_album_name_entry", F.coalesce("is_album_name", F.lit(False))).drop("is_album_name")
 
 
 def enrich_sales(lines: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    enriched = with_releases(typed_lines(lines), by)
+    typed = typed_lines(lines)
+    enriched = with_releases(with_album_names(typed, by), typed, by)
     return enriched.select(
         *_keys(by, "file_id", "row_order", "upc", "title", "release_type", "track_count", "release_name",
                "is_album_name_entry")
@@ -213,12 +217,13 @@ def enrich_sales(lines: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
 
 
 def prepare_lines(lines: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """Typed, store-classified and release-enriched lines: the input of every report."""
-    return with_releases(with_streaming(typed_lines(lines), by), by)
+    """Typed, store-classified and release-enriched lines; every report accepts them too."""
+    typed = typed_lines(lines)
+    return with_releases(with_streaming(with_album_names(typed, by), typed, by), typed, by)
 
 
-# Attributes of a prepared line that reports group by, filter on or count.
-CELL_KEYS = [
+# Every column of a line that some report groups by, filters on or counts.
+REPORT_KEYS = [
     "sale_month",
     "month",
     "year",
@@ -227,32 +232,30 @@ CELL_KEYS = [
     "store",
     "country",
     "upc",
-    "release_type",
-    "release_name",
-    "track_count",
-    "is_album_name_entry",
     "team_percentage",
-    "full_ownership",
     "has_share_column",
-    "is_streaming",
 ]
 
 
-def sale_cells(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """Prepared lines summed per catalog and every attribute a report uses.
+def sale_cells(lines: DataFrame, keys: Sequence[str] = REPORT_KEYS, by: Sequence[str] = CATALOG) -> DataFrame:
+    """Export lines summed per catalog and ``keys``, then classified.
 
-    Every report sums units and earnings, counts distinct attribute values or
-    takes minima and maxima, so it gives the same result on these cells as on
-    the lines.  Repeated and split lines collapse, line-only columns (file,
-    position, artist, ISRC, ...) are gone, and a report with many branches
-    reads one compact table instead of re-deriving prepared lines per branch.
+    Reports sum units and earnings, count distinct values or take minima and
+    maxima, so these sums give them the same result as the lines.  With
+    ``store`` among the keys they carry ``is_streaming``, with ``upc`` the
+    release's type, name and track count.  Unless ``sale_month`` is a key, it
+    holds the first month of each sum.
     """
-    keys = _keys(by, *CELL_KEYS)
-    return prepared.groupBy(*keys).agg(
-        F.sum("quantity").alias("quantity"),
-        F.sum("earnings").alias("earnings"),
-        F.sum("gross_earnings").alias("gross_earnings"),
-    )
+    typed = typed_lines(lines)
+    sums = [F.sum(c).alias(c) for c in ("quantity", "earnings", "gross_earnings")]
+    if "sale_month" not in keys:
+        sums.append(F.min("sale_month").alias("sale_month"))
+    cells = typed.groupBy(*_keys(by, *keys)).agg(*sums)
+    if "store" in keys:
+        cells = with_streaming(cells, typed, by)
+    if "upc" in keys:
+        cells = with_releases(cells, typed, by)
+    return cells
 
 
 def release_catalogs(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:

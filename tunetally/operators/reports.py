@@ -74,8 +74,12 @@ def distinct_counts(prepared: DataFrame, columns: dict[str, str | Column], by: S
     return values.groupBy(*by).agg(*[F.count_if(F.col("_dim") == name).alias(name) for name in columns])
 
 
-def overview(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """Headline figures per catalog."""
+def overview(prepared: DataFrame, by: Sequence[str] = CATALOG, values: DataFrame | None = None) -> DataFrame:
+    """Headline figures per catalog.
+
+    ``values`` holds the titles, stores and countries to count when
+    ``prepared`` is summed over them.
+    """
     P = ~_streaming()
     agg = prepared.groupBy(*by).agg(
         F.sum("earnings").alias("E"),
@@ -96,7 +100,7 @@ def overview(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
         .agg(F.array_sort(F.collect_list("store")).alias("non_streaming_platforms"))
     )
     counts = distinct_counts(
-        prepared, {"unique_songs": "title", "unique_platforms": "store", "unique_countries": "country"}, by
+        prepared if values is None else values, {"unique_songs": "title", "unique_platforms": "store", "unique_countries": "country"}, by
     )
     out = agg.join(counts, list(by), "left").join(purchase, list(by), "left")
     return out.select(

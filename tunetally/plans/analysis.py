@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tunetally import CATALOG
 from tunetally.operators import anomalies, drilldown, forecasts, rates, releases, reports, segments, statistics
+from tunetally.operators.prepare import sale_cells
 from tunetally.operators.rates import matrix_cells
 from tunetally.operators.reports import distinct_counts
 
@@ -118,13 +119,16 @@ INSIGHT_SECTIONS: dict[str, dict[str, Report]] = {
 SECTIONS = list(INSIGHT_SECTIONS)
 
 
-def insight_status(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """One row per catalog and insight section: whether it can be computed, and why not."""
+def insight_status(prepared: DataFrame, by: Sequence[str] = CATALOG, values: DataFrame | None = None) -> DataFrame:
+    """One row per catalog and insight section: whether it can be computed, and why not.
+
+    ``values`` holds the titles and months to count when ``prepared`` is summed over them.
+    """
     facts = prepared.groupBy(*by).agg(
         F.bool_or("is_streaming").alias("has_streaming"),
         F.bool_or(F.col("upc").isNotNull()).alias("has_upc"),
     )
-    counts = distinct_counts(prepared, {"songs": "title", "months": "sale_month"}, by)
+    counts = distinct_counts(prepared if values is None else values, {"songs": "title", "months": "sale_month"}, by)
     facts = facts.join(counts, list(by), "left").withColumns(
         {c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in ("songs", "months")}
     )
@@ -208,9 +212,7 @@ def analysis_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: Da
 
 def _prepare_once(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Sale cells of the prepared lines and the insight status, each written once under ``work``."""
-    from tunetally.operators.prepare import prepare_lines, sale_cells
-
-    prepared = write_prepared(spark, sale_cells(prepare_lines(lines, by), by), os.path.join(work, "cells"))
+    prepared = write_prepared(spark, sale_cells(lines, by=by), os.path.join(work, "cells"))
     status_path = os.path.join(work, "status")
     insight_status(prepared, by).write.mode("overwrite").parquet(status_path)
     return prepared, spark.read.parquet(status_path)

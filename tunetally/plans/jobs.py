@@ -38,37 +38,15 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "royalty_lines")
 
 
-def prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, classified and enriched lines of every account."""
-    return prepare.prepare_lines(lines(spark, tables_dir))
+def sales(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
+    """Lines summed by account and the columns a report reads, with store and release types."""
+    return prepare.sale_cells(lines(spark, tables_dir), keys)
 
 
-# Above this input size a report with many branches reads sale cells written
-# once, instead of deriving prepared lines again in every branch.
-MATERIALIZE_ABOVE_BYTES = 256 * 1024 * 1024
-
-
-def table_bytes(spark: SparkSession, tables_dir: str, name: str) -> int:
-    """Stored size of a table, from the file system listing."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(os.path.join(tables_dir, f"{name}.parquet"))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(path).getLength())
-
-
-def cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Input of reports with many branches.
-
-    Large inputs: prepared lines summed into sale cells and written once as
-    Parquet to the shared checkpoint folder (one scan of the line table, and
-    lineage cut), then read back.  Small inputs: the prepared lines as they
-    are, since a second job would cost more than the repeated scans.
-    """
-    prepared_lines = prepared(spark, tables_dir)
-    if table_bytes(spark, tables_dir, "royalty_lines") <= MATERIALIZE_ABOVE_BYTES:
-        return prepared_lines
-    path = scratch_path(spark, "sale-cells")
-    prepare.sale_cells(prepared_lines).write.parquet(path)
+def stored_sales(spark: SparkSession, tables_dir: str, *keys: str) -> DataFrame:
+    """The same sums stored as Parquet in the shared checkpoint folder, for reports that read them several times."""
+    path = scratch_path(spark, "sales")
+    sales(spark, tables_dir, *keys).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -115,266 +93,268 @@ def enrich_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- reports ---------------------------------------------------------------
 def overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.overview(cells(spark, tables_dir))
+    return reports.overview(stored_sales(spark, tables_dir, "month", "store"), values=prepare.typed_lines(lines(spark, tables_dir)))
 
 
 def monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_trend(prepared(spark, tables_dir))
+    return reports.monthly_trend(sales(spark, tables_dir, "month"))
 
 
 def yearly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.yearly_trend(cells(spark, tables_dir))
+    return reports.yearly_trend(stored_sales(spark, tables_dir, "year", "title", "store"))
 
 
 def song_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.song_breakdown(prepared(spark, tables_dir))
+    return reports.song_breakdown(sales(spark, tables_dir, "title", "store"))
 
 
 def platform_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.platform_breakdown(prepared(spark, tables_dir))
+    return reports.platform_breakdown(sales(spark, tables_dir, "store"))
 
 
 def country_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.country_breakdown(prepared(spark, tables_dir))
+    return reports.country_breakdown(sales(spark, tables_dir, "country", "store"))
 
 
 def concentration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.concentration(cells(spark, tables_dir))
+    return reports.concentration(stored_sales(spark, tables_dir, "title", "store", "country"))
 
 
 def growth_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.growth_analysis(cells(spark, tables_dir))
+    return reports.growth_analysis(stored_sales(spark, tables_dir, "sale_month", "title", "store"))
 
 
 def platform_song_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.platform_song_matrix(cells(spark, tables_dir))
+    return reports.platform_song_matrix(stored_sales(spark, tables_dir, "title", "store"))
 
 
 def high_value_markets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.high_value_markets(prepared(spark, tables_dir))
+    return reports.high_value_markets(sales(spark, tables_dir, "country", "store"))
 
 
 def high_volume_low_value_markets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.high_volume_low_value_markets(prepared(spark, tables_dir))
+    return reports.high_volume_low_value_markets(sales(spark, tables_dir, "country", "store"))
 
 
 def catalog_excluding_top_song_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.catalog_excluding_top_song(cells(spark, tables_dir))
+    return reports.catalog_excluding_top_song(stored_sales(spark, tables_dir, "title", "store"))
 
 
 def ownership_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.ownership_summary(prepared(spark, tables_dir))
+    return reports.ownership_summary(sales(spark, tables_dir, "title", "team_percentage", "has_share_column"))
 
 
 
 # -- drilldown -------------------------------------------------------------
 def monthly_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drilldown.monthly_breakdown(prepared(spark, tables_dir))
+    return drilldown.monthly_breakdown(sales(spark, tables_dir, "month", "title", "store", "country", "upc", "team_percentage"))
 
 
 def platform_country_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drilldown.platform_country_breakdown(prepared(spark, tables_dir))
+    return drilldown.platform_country_breakdown(sales(spark, tables_dir, "store", "country", "month"))
 
 
 def song_monthly_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drilldown.song_monthly_performance(prepared(spark, tables_dir))
+    return drilldown.song_monthly_performance(sales(spark, tables_dir, "title", "month", "store"))
 
 
 def country_monthly_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drilldown.country_monthly_performance(prepared(spark, tables_dir))
+    return drilldown.country_monthly_performance(sales(spark, tables_dir, "country", "month", "store"))
 
 
 def platform_monthly_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return drilldown.platform_monthly_breakdown(prepared(spark, tables_dir))
+    return drilldown.platform_monthly_breakdown(sales(spark, tables_dir, "store", "month"))
 
 
 
 # -- releases --------------------------------------------------------------
 def release_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_breakdown(prepared(spark, tables_dir))
+    return releases.release_breakdown(sales(spark, tables_dir, "upc"))
 
 
 def cross_released_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.cross_released_songs(prepared(spark, tables_dir))
+    return releases.cross_released_songs(sales(spark, tables_dir, "upc", "title"))
 
 
 def release_type_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_summary(cells(spark, tables_dir))
+    return releases.release_type_summary(stored_sales(spark, tables_dir, "upc", "title", "store"))
 
 
 def release_type_monthly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_monthly_trend(cells(spark, tables_dir))
+    return releases.release_type_monthly_trend(stored_sales(spark, tables_dir, "month", "upc", "title", "store"))
 
 
 def release_type_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_performance(cells(spark, tables_dir))
+    return releases.release_type_performance(stored_sales(spark, tables_dir, "upc", "store"))
 
 
 def release_type_rate_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_rate_gap(cells(spark, tables_dir))
+    return releases.release_type_rate_gap(stored_sales(spark, tables_dir, "upc", "store"))
 
 
 def cross_release_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.cross_release_performance(prepared(spark, tables_dir))
+    return releases.cross_release_performance(sales(spark, tables_dir, "title", "upc", "store"))
 
 
 def single_capture_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.single_capture_summary(cells(spark, tables_dir))
+    return releases.single_capture_summary(stored_sales(spark, tables_dir, "title", "upc", "store"))
 
 
 def platform_by_release_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.platform_by_release_type(cells(spark, tables_dir))
+    return releases.platform_by_release_type(stored_sales(spark, tables_dir, "upc", "store"))
 
 
 def release_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_recommendations(cells(spark, tables_dir))
+    return releases.release_recommendations(stored_sales(spark, tables_dir, "title", "upc", "store"))
 
 
 def variant_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.variant_performance(prepared(spark, tables_dir))
+    return releases.variant_performance(sales(spark, tables_dir, "title"))
 
 
 def release_type_yearly_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return releases.release_type_yearly_trend(prepared(spark, tables_dir))
+    return releases.release_type_yearly_trend(sales(spark, tables_dir, "year", "upc"))
 
 
 
 # -- rates -----------------------------------------------------------------
 def catalog_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.catalog_rate(prepared(spark, tables_dir))
+    return rates.catalog_rate(sales(spark, tables_dir, "store"))
 
 
 def rate_by_platform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_platform(prepared(spark, tables_dir))
+    return rates.rate_by_platform(sales(spark, tables_dir, "store"))
 
 
 def rate_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_country(prepared(spark, tables_dir))
+    return rates.rate_by_country(sales(spark, tables_dir, "country", "store"))
 
 
 def rate_by_release_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_release_type(cells(spark, tables_dir))
+    return rates.rate_by_release_type(stored_sales(spark, tables_dir, "upc", "store"))
 
 
 def rate_by_release_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_release_name(cells(spark, tables_dir))
+    return rates.rate_by_release_name(stored_sales(spark, tables_dir, "upc", "store"))
 
 
 def rate_by_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_quarter(prepared(spark, tables_dir))
+    return rates.rate_by_quarter(sales(spark, tables_dir, "quarter", "store"))
 
 
 def rate_by_release_type_quarter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_release_type_quarter(cells(spark, tables_dir))
+    return rates.rate_by_release_type_quarter(stored_sales(spark, tables_dir, "quarter", "upc", "store"))
 
 
 def rate_by_platform_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_platform_month(prepared(spark, tables_dir))
+    return rates.rate_by_platform_month(sales(spark, tables_dir, "store", "month"))
 
 
 def rate_by_country_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.rate_by_country_month(prepared(spark, tables_dir))
+    return rates.rate_by_country_month(sales(spark, tables_dir, "country", "month", "store"))
 
 
 def song_rate_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.song_rate_drivers(cells(spark, tables_dir))
+    return rates.song_rate_drivers(stored_sales(spark, tables_dir, "title", "store", "country", "upc"))
 
 
 def song_rate_by_platform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.song_rate_by_platform(cells(spark, tables_dir))
+    return rates.song_rate_by_platform(stored_sales(spark, tables_dir, "title", "store"))
 
 
 def song_rate_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.song_rate_by_country(cells(spark, tables_dir))
+    return rates.song_rate_by_country(stored_sales(spark, tables_dir, "title", "store", "country"))
 
 
 def platform_country_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.platform_country_matrix(cells(spark, tables_dir))
+    return rates.platform_country_matrix(stored_sales(spark, tables_dir, "store", "country"))
 
 
 def platform_country_extremes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rates.platform_country_extremes(cells(spark, tables_dir))
+    return rates.platform_country_extremes(stored_sales(spark, tables_dir, "store", "country"))
 
 
 
 # -- statistics ------------------------------------------------------------
 def song_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics.song_features(cells(spark, tables_dir))
+    return statistics.song_features(stored_sales(spark, tables_dir, "sale_month", "title", "store", "country", "upc"))
 
 
 def feature_correlations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics.feature_correlations(cells(spark, tables_dir))
+    return statistics.feature_correlations(stored_sales(spark, tables_dir, "sale_month", "title", "store", "country", "upc"))
 
 
 def correlation_findings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics.correlation_findings(cells(spark, tables_dir))
+    return statistics.correlation_findings(stored_sales(spark, tables_dir, "sale_month", "title", "store", "country", "upc"))
 
 
 def release_type_anova_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statistics.release_type_anova(cells(spark, tables_dir))
+    return statistics.release_type_anova(stored_sales(spark, tables_dir, "sale_month", "title", "store", "country", "upc"))
 
 
 
 # -- anomalies -------------------------------------------------------------
 def monthly_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.monthly_anomalies(prepared(spark, tables_dir))
+    return anomalies.monthly_anomalies(sales(spark, tables_dir, "month"))
 
 
 def song_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.song_spikes(prepared(spark, tables_dir))
+    return anomalies.song_spikes(sales(spark, tables_dir, "title", "month"))
 
 
 def geographic_spikes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.geographic_spikes(prepared(spark, tables_dir))
+    return anomalies.geographic_spikes(sales(spark, tables_dir, "title", "country"))
 
 
 def release_type_rate_shifts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.release_type_rate_shifts(cells(spark, tables_dir))
+    return anomalies.release_type_rate_shifts(stored_sales(spark, tables_dir, "quarter", "upc", "store"))
 
 
 
 # -- forecasts -------------------------------------------------------------
 def forecast_holt_winters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasts.forecast_holt_winters(prepared(spark, tables_dir))
+    return forecasts.forecast_holt_winters(sales(spark, tables_dir, "sale_month"))
 
 
 def forecast_simple_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasts.forecast_simple(prepared(spark, tables_dir))
+    return forecasts.forecast_simple(sales(spark, tables_dir, "sale_month"))
 
 
 def trend_direction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasts.trend_direction(prepared(spark, tables_dir))
+    return forecasts.trend_direction(sales(spark, tables_dir, "sale_month"))
 
 
 def seasonal_pattern_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasts.seasonal_pattern(prepared(spark, tables_dir))
+    return forecasts.seasonal_pattern(sales(spark, tables_dir, "sale_month"))
 
 
 def forecast_by_release_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return forecasts.forecast_by_release_type(cells(spark, tables_dir))
+    return forecasts.forecast_by_release_type(stored_sales(spark, tables_dir, "sale_month", "upc"))
 
 
 
 # -- segments --------------------------------------------------------------
 def segment_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_features(cells(spark, tables_dir))
+    return segments.segment_features(stored_sales(spark, tables_dir, "sale_month", "title", "store", "country", "upc"))
 
 
 def song_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.song_clusters(cells(spark, tables_dir))
+    return segments.song_clusters(stored_sales(spark, tables_dir, "sale_month", "title", "store", "country", "upc"))
 
 
 def segment_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_labels(cells(spark, tables_dir))
+    return segments.segment_labels(stored_sales(spark, tables_dir, "sale_month", "title", "store", "country", "upc"))
 
 
 def segment_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.segment_summary(cells(spark, tables_dir))
+    return segments.segment_summary(stored_sales(spark, tables_dir, "sale_month", "title", "store", "country", "upc"))
 
 
 # -- whole analyses -------------------------------------------------------------
 def insight_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.insight_status(cells(spark, tables_dir))
+    return analysis.insight_status(
+        stored_sales(spark, tables_dir, "store", "country", "upc"), values=prepare.typed_lines(lines(spark, tables_dir))
+    )
 
 
 def all_insights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
