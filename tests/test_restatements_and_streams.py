@@ -6,9 +6,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.helpers import lines_frame
+from tests.helpers import HAND_EXPORT, lines_frame
 from tunetally.operators.prepare import prepare_lines
-from tunetally.operators.restatements import CURRENT_COLUMNS, current_lines, merge_lines, upsert_lines
+from tunetally.operators.restatements import CURRENT_COLUMNS, current_lines, merge_lines, read_current, upsert_lines
 from tunetally.sources.tables import read_table
 from tunetally.streaming import ingest, monthly_earnings
 
@@ -42,6 +42,15 @@ def test_upsert_snapshots(spark, small_dir):
     assert _sorted(upsert_lines(spark, table, lines)) == _sorted(second)
 
 
+def test_merge_goes_on_after_a_half_written_snapshot(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="current-"), "lines")
+    lines = lines_frame(spark, HAND_EXPORT)
+    upsert_lines(spark, table, lines.filter("row_order < 4"))
+    os.makedirs(os.path.join(table, "v=000002", "_temporary"))
+    assert _sorted(upsert_lines(spark, table, lines)) == _sorted(current_lines(lines))
+    assert _sorted(read_current(spark, table)) == _sorted(current_lines(lines))
+
+
 def _split_source(spark, small_dir, parts):
     """Copy the line table into several Parquet files so a stream sees several batches."""
     folder = tempfile.mkdtemp(prefix="stream-src-")

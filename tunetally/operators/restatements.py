@@ -41,32 +41,33 @@ def merge_lines(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return current_lines(new if current is None else current.select(*CURRENT_COLUMNS).unionByName(new))
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
+def _snapshots(spark: SparkSession, table: str) -> dict[int, bool]:
+    """Snapshot numbers under ``table`` and whether each was written to its end."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(path):
         m = re.fullmatch(r"v=(\d+)", status.getPath().getName())
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+        if m:
+            found[int(m.group(1))] = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    return found
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    versions = _versions(spark, table)
-    if not versions:
+    finished = [version for version, done in _snapshots(spark, table).items() if done]
+    if not finished:
         return None
-    return spark.read.parquet(os.path.join(table, f"v={versions[-1]:06d}"))
+    return spark.read.parquet(os.path.join(table, f"v={max(finished):06d}"))
 
 
 def upsert_lines(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` into the current-lines table at ``table``; returns the new current lines."""
-    versions = _versions(spark, table)
     current = read_current(spark, table)
-    next_version = (versions[-1] + 1) if versions else 1
+    # A merge that stopped half way keeps its number; the next one takes a fresh one.
+    next_version = max(_snapshots(spark, table), default=0) + 1
     target = os.path.join(table, f"v={next_version:06d}")
     merge_lines(current, incoming).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -3,7 +3,8 @@
 ``run_full_analysis`` and ``run_all_insights`` compute all their reports
 from one table of sale cells and return them as one long table of JSON rows
 (the shape the report store keeps); ``analysis_frames`` and
-``insight_frames`` give the same reports as typed DataFrames by name.
+``insight_frames`` give functions that build the same reports, by name.
+An insight report that fails makes only its own section unavailable.
 
 To run at scale the sale cells are written once to a table in the shared
 checkpoint folder (so every report reads the same parsed, classified and
@@ -18,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,37 +177,64 @@ def write_prepared(spark: SparkSession, prepared: DataFrame, path: str) -> DataF
 
 
 def materialize_reports(
-    spark: SparkSession, reports: dict[str, DataFrame], by: Sequence[str], out: str, threads: int = 8
+    spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], by: Sequence[str], out: str, threads: int = 8
 ) -> DataFrame:
     """Write every report's JSON rows under ``out/report=<name>``, several jobs at a time.
 
-    Returns the written table: catalog keys, report name and row.
+    Returns the written table: catalog keys, report name and row.  When a
+    report of an insight section fails, the section's reports are left out and
+    its status rows say why; a failing core report stops the analysis.
     """
-
-    def write(item: tuple[str, DataFrame]) -> None:
-        name, df = item
-        report_rows(name, df, by).drop("report").write.mode("overwrite").parquet(os.path.join(out, f"report={name}"))
+    section_of = {name: section for section, members in INSIGHT_SECTIONS.items() for name in members}
+    failed: dict[str, str] = {}
+
+    def write(name: str) -> None:
+        try:
+            rows = report_rows(name, reports[name](), by).drop("report")
+            rows.write.mode("overwrite").parquet(os.path.join(out, f"report={name}"))
+        except Exception as error:
+            if name not in section_of:
+                raise
+            failed[section_of[name]] = f"{name} failed: {str(error).strip().splitlines()[0] if str(error).strip() else type(error).__name__}"
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        for _ in pool.map(write, reports.items()):
-            pass
-    return spark.read.parquet(out).select(*by, "report", "row")
-
-
-def insight_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: DataFrame | None = None) -> dict[str, DataFrame]:
+        list(pool.map(write, [name for name in reports if name != "insight_status"]))
+    if "insight_status" in reports:
+        status = reports["insight_status"]
+        reports = {**reports, "insight_status": lambda: mark_failed(status(), failed)}
+        write("insight_status")
+    left_out = [name for name, section in section_of.items() if section in failed]
+    return spark.read.parquet(out).filter(~F.col("report").isin(left_out)).select(*by, "report", "row")
+
+
+def mark_failed(status: DataFrame, failed: dict[str, str]) -> DataFrame:
+    """Insight status with the sections in ``failed`` unavailable, for the reason given there."""
+    for section, reason in failed.items():
+        hit = (F.col("section") == section) & F.col("available")
+        status = status.withColumns(
+            {"reason": F.when(hit, F.lit(reason)).otherwise(F.col("reason")), "available": F.col("available") & ~hit}
+        )
+    return status
+
+
+def insight_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
     """Every insight report, restricted to catalogs where its section is available, plus the status rows."""
     status = insight_status(prepared, by) if status is None else status
-    frames = {"insight_status": status}
+
+    def for_open_catalogs(report: Report, open_catalogs: DataFrame) -> DataFrame:
+        return report(prepared, by).join(open_catalogs, list(by), "left_semi")
+
+    frames = {"insight_status": lambda: status}
     for section, members in INSIGHT_SECTIONS.items():
         open_catalogs = status.filter((F.col("section") == section) & F.col("available")).select(*by)
         for name, fn in members.items():
-            frames[name] = fn(prepared, by).join(open_catalogs, list(by), "left_semi")
+            frames[name] = partial(for_open_catalogs, fn, open_catalogs)
     return frames
 
 
-def analysis_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: DataFrame | None = None) -> dict[str, DataFrame]:
+def analysis_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
     """The core, drill-down and release reports plus all insight sections."""
-    frames = {name: fn(prepared, by) for name, fn in CORE_REPORTS.items()}
+    frames = {name: partial(fn, prepared, by) for name, fn in CORE_REPORTS.items()}
     frames.update(insight_frames(prepared, by, status))
     return frames
 
