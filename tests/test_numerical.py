@@ -88,16 +88,19 @@ def test_holt_winters_recovers_exact_trend_and_season():
     assert np.allclose(forecast, expected, atol=1e-6)
 
 
-def test_kmeans_separates_groups():
+def test_songs_of_separated_groups_share_a_cluster(spark):
     rows = []
     groups = [(1000.0, 0.1, 0.004), (10.0, 0.9, 0.003), (5.0, 0.05, 0.02), (1.0, 0.0, 0.001)]
-    for g, (earn, mom, rate) in enumerate(groups):
-        for i in range(6):
-            rows.append({"title": f"g{g}-{i}", "total_earnings": earn + i * 0.01, "total_streams": 100, "per_stream": rate,
-                         "platform_count": 3, "country_count": 2, "recent_momentum": mom})
-    out = segments.cluster_catalog(pd.DataFrame(rows), segments.FEATURES)
-    by_group = out.groupby(out["title"].str[:2])["cluster"].agg(set).to_dict()
-    assert by_group == {"g0": {0}, "g1": {1}, "g2": {2}, "g3": {3}}
+    for g, (earn, momentum, rate) in enumerate(groups):
+        rows += [(1, f"g{g}-{i}", earn + i * 0.01, 100, rate, 3, 2, momentum, None) for i in range(10)]
+    # A catalog of equal songs has one cluster.
+    rows += [(2, f"same{i}", 5.0, 7, 0.1, 1, 1, 0.5, 1) for i in range(6)]
+    columns = "account_id long, title string, total_earnings double, total_streams long, per_stream double"
+    features = spark.createDataFrame(rows, columns + ", platform_count long, country_count long, recent_momentum double, type_code int")
+    # The start sees 24 of 40 songs; all are assigned.
+    found = segments.cluster_songs(features, start_songs=24).collect()
+    assert len(found) == len(rows)
+    assert {(r.title[:2], r.cluster) for r in found} == {("g0", 0), ("g1", 1), ("g2", 2), ("g3", 3), ("sa", 0)}
 
 
 def test_segment_names(spark):
