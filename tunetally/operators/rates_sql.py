@@ -152,3 +152,18 @@ s AS (
   SELECT *, 'worst', row_number() OVER (PARTITION BY account_id ORDER BY per_stream ASC, platform, country) FROM kept
 )
 SELECT account_id, side, CAST(rank AS INTEGER) AS rank, platform, country, streams, earnings, per_stream FROM s WHERE rank <= 5"""
+
+# Every account of a store against every other one.
+PEER_RATE_BENCHMARK_SQL = P + f""",
+c AS (
+  SELECT account_id, store, SUM(quantity) AS q, {dbl('SUM(gross_earnings)')} / {dbl('SUM(quantity)')} AS rate
+  FROM prepared WHERE is_streaming AND store IS NOT NULL GROUP BY account_id, store HAVING SUM(quantity) >= 1000
+),
+m AS (
+  SELECT c.account_id, c.store, COUNT(p.rate) AS peers, median(p.rate) AS peer_median, COUNT(*) FILTER (p.rate < c.rate) AS lower
+  FROM c LEFT JOIN c AS p ON p.store = c.store AND p.account_id <> c.account_id GROUP BY ALL
+)
+SELECT c.account_id, c.store AS platform, {big('c.q')} AS streams, c.rate AS per_stream, peers, peer_median,
+  CASE WHEN peer_median <> 0 THEN 100 * (c.rate / peer_median - 1) END AS gap_pct,
+  CASE WHEN peers > 0 THEN 100.0 * lower / peers END AS peers_below_pct
+FROM c JOIN m ON c.account_id = m.account_id AND c.store = m.store"""

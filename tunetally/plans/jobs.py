@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.operators import anomalies, drilldown, forecasts, prepare, rates, releases, reports, segments, statistics
+from tunetally.operators import anomalies, drilldown, forecasts, peers, prepare, rates, releases, reports, segments, statistics
 from tunetally.operators.restatements import upsert_lines
 from tunetally.plans import analysis, upload
 from tunetally.session import checkpoint_dir, scratch_path, ship_packages
@@ -226,6 +226,10 @@ def rate_by_platform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.rate_by_platform(sales(spark, tables_dir, "store"))
 
 
+def peer_rate_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return peers.peer_rate_benchmark(stored_sales(spark, tables_dir, "store"))
+
+
 def rate_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.rate_by_country(sales(spark, tables_dir, "country", "store"))
 

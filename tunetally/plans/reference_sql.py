@@ -73,6 +73,7 @@ BY_QUERY: dict[str, str] = {
     "rate_by_release_name": rates_sql.RATE_BY_RELEASE_NAME_SQL,
     "rate_by_quarter": rates_sql.RATE_BY_QUARTER_SQL,
     "rate_by_release_type_quarter": rates_sql.RATE_BY_RELEASE_TYPE_QUARTER_SQL,
+    "peer_rate_benchmark": rates_sql.PEER_RATE_BENCHMARK_SQL,
     "rate_by_platform_month": rates_sql.RATE_BY_PLATFORM_MONTH_SQL,
     "rate_by_country_month": rates_sql.RATE_BY_COUNTRY_MONTH_SQL,
     "song_rate_drivers": rates_sql.SONG_RATE_DRIVERS_SQL,
