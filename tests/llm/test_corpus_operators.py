@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tunetally.llm import chat
+from tunetally.llm import chat, partial_matching
 from tunetally.llm.blocks import text_blocks
 from tunetally.llm.components import connected_components
 from tunetally.llm.language_id import identify_languages
@@ -145,6 +145,18 @@ def test_byte_chances_sum_to_one():
         assert np.exp(trie.log_chances(after)).sum() == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("context", [5, 1])
+def test_rare_contexts_count_in_full(docs, monkeypatch, context):
+    monkeypatch.setattr(partial_matching, "MOST_CONTEXTS", 20)
+    unique = docs.filter("doc_id is not null").dropDuplicates(["doc_id"])
+    scored = {r.doc_id: r.score for r in score_texts(unique, unique["doc_id"] % 3 != 1, context).collect()}
+    texts = {i: text for i, text, *_ in rows() if i is not None}
+    codes, _ = _marked(block(*(text for i, text in texts.items() if i % 3 != 1)), context)
+    trie = ByteTrie(*np.unique(codes, return_counts=True), context)
+    for i, text in texts.items():
+        assert scored[i] == pytest.approx(trie.log_chances(_marked(block(text), context)[0]).sum() / np.log(10), rel=1e-5)
+
+
 def test_samples_estimate_generalised_jaccard():
     a, b = "x " * 6 + " ".join(f"s{i}" for i in range(60)), "x " * 2 + " ".join(f"s{i}" for i in range(30, 90))
     left, right, same, none = weighted_samples(block(a, b, a, None), 4096)
