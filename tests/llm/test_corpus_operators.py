@@ -137,6 +137,15 @@ def test_scores(docs, empty, spark):
     assert quality[0] > 0.5 > quality[3] and all(0 <= score <= 1 for score in quality.values())
 
 
+def test_sampling_leaves_the_cut_between_good_and_poor(spark):
+    # A tenth of the texts are poor, and half of these look good.
+    texts = [(i, f"plain words number {i} in a row " * (1 + i % 7) if i % 20 else f"|| {i} ## !!") for i in range(1000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = docs.select("doc_id", (docs["doc_id"] % 10 != 0).cast("int").alias("label"))
+    scores = [r.score for r in quality_scores(docs, learn_quality(docs, labels, most=100)).collect()]
+    assert 50 <= sum(score < 0.5 for score in scores) <= 120
+
+
 def test_byte_chances_sum_to_one():
     codes, _ = _marked(block("abracadabra", "banana bandana", ""), 5)
     trie = ByteTrie(*np.unique(codes, return_counts=True))

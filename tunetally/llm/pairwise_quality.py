@@ -3,7 +3,7 @@
 Each pair holds a good and a poor text; the chance that the good one wins is the
 logistic function of the difference of their scores, and a score is a weighted sum of
 features of the text's form. The cut between good and poor is a quantile of the scores
-of the labelled texts: as many lie below it as are labelled poor.
+of all labelled texts: as many lie below it as are labelled poor.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from tunetally.llm.tables import crc_fold, prepare_workers, written
 from tunetally.llm.text_statistics import byte_flags, text_statistics
 from tunetally.sources.tables import read_table
 
-# At most this many labelled texts per label are used to learn from.
+# At most this many labelled texts per label are used to learn the weights from.
 LABELLED = 20_000
 PAIRS_PER_TEXT = 8
+# The cut is off by at most one labelled text in so many.
+PRECISION = 1_000_000
 _GROUPS = {
     "capitals": byte_flags(bytes(range(65, 91))),
     "digits": byte_flags(b"0123456789"),
@@ -62,7 +64,9 @@ def features(block: TextBlock) -> np.ndarray:
 
 
 class PairwiseModel:
-    """Bradley-Terry scores of feature rows, as a chance of being good."""
+    """Bradley-Terry scores of feature rows, as a chance of being good; a row at ``cut`` scores 0.5."""
+
+    cut = 0.0
 
     def __init__(self, good: np.ndarray, poor: np.ndarray, seed: int = 1, penalty: float = 1e-3, steps: int = 50) -> None:
         both = np.concatenate([good, poor])
@@ -81,14 +85,12 @@ class PairwiseModel:
                 self.weights += step * min(1, 5 / (np.abs(step).max() + 1e-12))
                 if np.abs(step).max() < 1e-6:
                     break
-        raw = np.sort((both - self.centre) / self.scale @ self.weights)
-        # Halfway between the neighbours at the quantile, so equal scores stay together.
-        cut = min(max(len(poor), 1), len(raw) - 1)
-        self.cut = (raw[cut - 1] + raw[cut]) / 2
+
+    def raw(self, rows: np.ndarray) -> np.ndarray:
+        return (rows - self.centre) / self.scale @ self.weights
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        raw = (rows - self.centre) / self.scale @ self.weights - self.cut
-        return 1 / (1 + np.exp(np.clip(-raw, -30, 30)))
+        return 1 / (1 + np.exp(np.clip(self.cut - self.raw(rows), -30, 30)))
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,39 +100,55 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([block.column("label"), pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.reshape(-1)))], names=["label", "features"])
 
 
-def _score(model):
+def _score(model, raw: bool = False):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = model.value.raw if raw else model.value.score
         for block in text_blocks(batches):
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(model.value.score(features(block)))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(scores(features(block)))], names=["doc_id", "score"])
 
     return score
 
 
-def sampled_labels(labels: DataFrame, most: int = LABELLED) -> DataFrame:
-    """About ``most`` rows of each label 0 and 1, chosen by a hash of ``doc_id``; all if there are fewer.
-
-    A document labelled both good and poor teaches nothing and is left out.
-    """
+def clear_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id, label`` of every document labelled 0 or 1; one labelled both teaches nothing and is left out."""
     clear = labels.filter("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("other"))
-    clear = written(clear.filter("label = other").select("doc_id", F.col("label").cast("int").alias("label")), "labels")
+    return written(clear.filter("label = other").select("doc_id", F.col("label").cast("int").alias("label")), "labels")
+
+
+def sampled_labels(clear: DataFrame, most: int = LABELLED) -> DataFrame:
+    """About ``most`` rows of each label, chosen by a hash of ``doc_id``; all if there are fewer."""
     counts = {row["label"]: row["n"] for row in clear.groupBy("label").agg(F.count("*").alias("n")).collect()}
     parts = [F.when(F.col("label") == label, F.lit(min(1.0, most / n))) for label, n in counts.items()]
     share = F.coalesce(*parts, F.lit(0.0))
     return written(clear.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000), "sampled-labels")
 
 
+def _cut(texts: DataFrame, clear: DataFrame, model: PairwiseModel) -> float:
+    """The raw score below which as many labelled texts lie as are labelled poor."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    scores = texts.mapInArrow(_score(texts.sparkSession.sparkContext.broadcast(model), raw=True), f"doc_id {kind}, score double")
+    labelled = written(scores.join(clear, "doc_id").select("label", "score"), "labelled-scores")
+    n, good = labelled.agg(F.count("*"), F.sum("label")).first()
+    below = min(max(n - good, 1), n - 1)
+    # Halfway between the neighbours at the quantile, so equal scores stay together.
+    return sum(labelled.agg(F.percentile_approx("score", [(below - 0.5) / n, (below + 0.5) / n], PRECISION)).first()[0]) / 2
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> PairwiseModel:
     """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``label``) marks 1 (good) or 0 (poor).
 
-    Uses about ``most`` texts per label. Without texts of both labels every text scores 0.5.
+    The weights come from about ``most`` texts per label, the cut from all. Without texts of both labels every text scores 0.5.
     """
     prepare_workers(docs.sparkSession)
-    chosen = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(sampled_labels(labels, most), "doc_id")
+    texts, clear = docs.select("doc_id", F.col("text").cast("string").alias("text")), clear_labels(labels)
+    chosen = texts.join(sampled_labels(clear, most), "doc_id")
     table = chosen.select("text", "label").mapInArrow(_features, "label int, features array<double>").toPandas()
     if table["label"].nunique() < 2:
         return PairwiseModel(np.zeros((1, FEATURES)), np.zeros((1, FEATURES)))
     rows, good = np.stack(table["features"]), table["label"].to_numpy() == 1
-    return PairwiseModel(rows[good], rows[~good])
+    model = PairwiseModel(rows[good], rows[~good])
+    model.cut = _cut(texts, clear, model)
+    return model
 
 
 def quality_scores(docs: DataFrame, model: PairwiseModel) -> DataFrame:
