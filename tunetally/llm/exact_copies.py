@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from tunetally.llm.tables import written
 from tunetally.session import scratch_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, with changes alone written at each batch and no space reserved ahead for many small parts.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -44,13 +48,15 @@ def _follow(spark: SparkSession, path: str, state_dir: str, digest: Callable[[Co
     def store(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(state_dir, "entries", f"batch={number}"))
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE}
+    for name, value in _STATE.items():
+        spark.conf.set(name, value)
     try:
         writer = entries.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
         query = writer.option("checkpointLocation", os.path.join(state_dir, "checkpoint")).start()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
 
 
@@ -73,7 +79,8 @@ def exact_copies(
     shared = written(latest.filter("copies > 1"), "shared-texts")
 
     rows = _located(spark.read.parquet(path), digest)
-    hits = rows.join(shared, "digest")
+    # Joined by a shuffle at every size: the shared texts grow with the corpus.
+    hits = written(rows.join(shared.hint("merge"), "digest"), "texts-with-a-shared-digest")
     found = hits.filter("row = stays").select("digest", F.col("text").alias("stored"))
     other = written(hits.join(found, "digest").filter("text <> stored").select("row", "digest", "text"), "texts-with-a-taken-digest")
 
