@@ -3,9 +3,9 @@
 The first pass tokenises every document once and writes its ids together with
 running totals inside its partition. Prefix sums over the partitions' totals then
 place every document on one global line of tokens, and the line is cut every
-``length`` ids. Only the last sequence has padding. Whole sequences inside a
-partition are cut where they lie; only those that cross partitions are put together
-from boundary records.
+``length`` ids. Only the last sequence has padding. Each document is cut where it lies.
+A document that crosses a cut leaves a boundary record on each side, so no text moves
+for the cutting; putting the pieces of a sequence together is a separate step.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tunetally.llm.blocks import text_blocks
 from tunetally.llm.tables import prepare_workers, written
 from tunetally.sources.tables import read_table
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 600_000
 
 
 # A word of Latin letters with any punctuation after it.
@@ -45,26 +46,22 @@ class PieceTokenizer:
     """Token ids of whole texts from a tokenizer that never joins text across spaces.
 
     Texts are split at spaces and line feeds; each distinct piece is tokenised once
-    while it stays in the cache, which is emptied when full. Latin words go straight to
-    the vocabulary's merges if that gives the same ids as the whole tokenizer.
+    while it stays in the cache. A full cache keeps the more used half. Latin words go
+    straight to the vocabulary's merges if that gives the same ids as the whole tokenizer.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, cached: int = CACHED_PIECES) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._table = _visible_bytes()
-        self._forget()
-        self._direct = all(self._latin(word) == self._tokenizer.encode(word, add_special_tokens=False).ids for word in _PROBES)
-        self._forget()
-
-    def _forget(self) -> None:
+        self._cached = cached
         self._place: dict[str, int] = {}
         self._parts: dict[str, list[int]] = {"": []}
-        self._ids = np.zeros(1 << 16, np.uint32)
-        self._bounds = [0]
+        self._ids, self._starts, self._lengths, self._uses = (np.zeros(0, kind) for kind in (np.uint32, np.int64, np.int64, np.int64))
+        self._direct = all(self._latin(word) == self._tokenizer.encode(word, add_special_tokens=False).ids for word in _PROBES)
 
     def _part(self, text: str) -> list[int]:
         ids = self._parts.get(text)
@@ -78,36 +75,61 @@ class PieceTokenizer:
         return found and self._part(found[1].lower()) + self._part(found[2])
 
     def _learn(self, pieces: list[str]) -> None:
+        """Add ``pieces`` to the cache, in order."""
         known = [self._latin(piece) if self._direct else None for piece in pieces]
         others = [piece for piece, ids in zip(pieces, known, strict=True) if ids is None]
         encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
         found = [next(encoded).ids if ids is None else ids for ids in known]
-        start, new = self._bounds[-1], np.fromiter(chain.from_iterable(found), np.uint32)
-        if start + len(new) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros(max(len(self._ids), len(new)), np.uint32)])
-        self._ids[start : start + len(new)] = new
-        self._bounds.extend((start + np.cumsum([len(ids) for ids in found])).tolist())
-        self._place.update(zip(pieces, range(len(self._place), len(self._place) + len(pieces)), strict=True))
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._uses = np.concatenate([self._uses, np.zeros(len(found), np.int64)])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self._place.update(zip(pieces, range(len(self._place), len(self._starts)), strict=True))
+
+    def _make_room(self) -> None:
+        """Forget the less used half of a full cache."""
+        if len(self._parts) > self._cached:
+            self._parts = {"": []}
+        if len(self._place) > self._cached:
+            kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._cached // 2])
+            pieces = list(self._place)
+            self._place = {pieces[old]: new for new, old in enumerate(kept.tolist())}
+            self._ids, ends = _gather(self._ids, self._starts[kept], self._lengths[kept])
+            self._starts, self._lengths, self._uses = ends - self._lengths[kept], self._lengths[kept], self._uses[kept] // 2
 
     def encode(self, texts: list[str], last_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``last_id``, and their bounds."""
+        self._make_room()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        pieces = [piece for one in split for piece in one]
-        if len(self._place) > CACHED_PIECES:
-            self._forget()
-        if new := list(dict.fromkeys(piece for piece in pieces if piece not in self._place)):
-            self._learn(new)
-        places = np.fromiter(map(self._place.__getitem__, pieces), np.int64, len(pieces))
-        bounds = np.array(self._bounds)
-        starts, lengths = bounds[places], bounds[places + 1] - bounds[places]
+        pieces = list(chain.from_iterable(split))
+        places = np.fromiter(map(self._place.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = [pieces[i] for i in unknown.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            places[unknown] = np.fromiter(map(self._place.__getitem__, new), np.int64, len(new))
+        self._uses += np.bincount(places, minlength=len(self._uses))
+        found, ends = _gather(self._ids, self._starts[places], self._lengths[places])
         per_text = np.cumsum([0, *map(len, split)])
-        ends = np.concatenate(([0], np.cumsum(lengths)))[per_text] + np.arange(len(texts) + 1)
-        ids = np.full(ends[-1], last_id, np.uint32)
+        bounds = np.concatenate(([0], ends))[per_text] + np.arange(len(texts) + 1)
+        ids = np.full(bounds[-1], last_id, np.uint32)
         own = np.ones(len(ids), bool)
-        own[ends[1:] - 1] = False
-        first = np.cumsum(lengths) - lengths
-        ids[own] = self._ids[np.repeat(starts - first, lengths) + np.arange(lengths.sum())]
-        return ids, ends
+        own[bounds[1:] - 1] = False
+        ids[own] = found
+        return ids, bounds
+
+
+def _gather(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of ``ids`` one after another, and where each ends."""
+    ends = np.cumsum(lengths)
+    return ids[np.repeat(starts - ends + lengths, lengths) + np.arange(lengths.sum())], ends
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> PieceTokenizer:
+    """One tokenizer for all tasks of a Python worker, with what it has learned."""
+    return PieceTokenizer(path)
 
 
 def _tokenise(path: str, name: str, last_id: int):
@@ -115,7 +137,7 @@ def _tokenise(path: str, name: str, last_id: int):
         # A path on this machine serves as it is; otherwise the file came with the job.
         from pyspark import SparkFiles
 
-        tokenizer = PieceTokenizer(path if os.path.exists(path) else SparkFiles.get(name))
+        tokenizer = _tokenizer(path if os.path.exists(path) else SparkFiles.get(name))
         part, before = TaskContext.get().partitionId(), 0
         for block in text_blocks(batches):
             ids, bounds = tokenizer.encode(block.texts.to_pylist(), last_id)
