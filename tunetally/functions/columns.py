@@ -24,9 +24,14 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(text: str | Column) -> Column:
+    """Text without white space around it."""
+    return F.trim(col(text), F.lit(" \t\n\r\f\v"))
+
+
 def parse_double(text: str | Column) -> Column:
     """Trimmed number text as a double, null when it is not a plain number."""
-    t = F.trim(col(text))
+    t = trimmed(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
@@ -37,13 +42,13 @@ def parse_units(text: str | Column) -> Column:
 
 def parse_money(text: str | Column) -> Column:
     """Money text as DECIMAL(28,10); anything unreadable is 0."""
-    t = F.trim(col(text))
+    t = trimmed(text)
     return F.coalesce(F.when(t.rlike(NUMBER_PATTERN), t.try_cast(MONEY)), F.lit(0).cast(MONEY))
 
 
 def parse_month(text: str | Column) -> Column:
     """First day of the sale month for ``YYYY-MM`` or ``YYYY-MM-DD`` text, else null."""
-    t = F.trim(col(text))
+    t = trimmed(text)
     return (
         F.when(t.rlike(MONTH_PATTERN), F.try_to_date(t, "yyyy-MM"))
         .when(t.rlike(DAY_PATTERN), F.trunc(F.try_to_date(t, "yyyy-MM-dd"), "month"))
@@ -99,7 +104,7 @@ def stream_rate(gross: str | Column, units: str | Column, *, zero_units: str = "
 
 def sum_if(cond: Column, value: str | Column) -> Column:
     """Sum of ``value`` over rows where ``cond`` holds; null when there are none."""
-    return F.sum(F.when(cond, col(value)))
+    return F.try_sum(F.when(cond, col(value)))
 
 
 def zero_if_null(c: str | Column, kind: str = "bigint") -> Column:

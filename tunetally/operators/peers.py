@@ -33,7 +33,7 @@ def peer_rate_benchmark(prepared: DataFrame) -> DataFrame:
     the store's ranking.
     """
     sums = prepared.filter("is_streaming and store is not null").groupBy("account_id", F.col("store").alias("platform"))
-    sums = sums.agg(F.sum("quantity").alias("streams"), F.sum("gross_earnings").alias("G")).filter(F.col("streams") >= MIN_STREAMS)
+    sums = sums.agg(F.try_sum("quantity").alias("streams"), F.sum("gross_earnings").alias("G")).filter(F.col("streams") >= MIN_STREAMS)
     ranked = _ranked(sums.select("account_id", "platform", "streams", (as_double("G") / as_double("streams")).alias("per_stream")))
     first = F.expr("greatest((accounts - 2) div 2, 0)")
     middle = (

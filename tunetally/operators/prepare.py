@@ -105,7 +105,7 @@ def gross_up(lines: DataFrame) -> DataFrame:
 def classify_stores(typed: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Per catalog and store: units, net earnings, net rate and purchase flag."""
     g = typed.filter(F.col("store").isNotNull()).groupBy(*by, "store").agg(
-        F.sum("quantity").alias("quantity"), F.sum("earnings").cast(MONEY).alias("earnings")
+        F.try_sum("quantity").alias("quantity"), F.sum("earnings").cast(MONEY).alias("earnings")
     )
     net_rate = F.when(F.col("quantity") == 0, F.lit(0.0)).otherwise(as_double("earnings") / as_double("quantity"))
     listed = F.col("store").isin(DOWNLOAD_STORES)
@@ -244,10 +244,11 @@ def sale_cells(lines: DataFrame, keys: Sequence[str] = REPORT_KEYS, by: Sequence
     maxima, so these sums give them the same result as the lines.  With
     ``store`` among the keys they carry ``is_streaming``, with ``upc`` the
     release's type, name and track count.  Unless ``sale_month`` is a key, it
-    holds the first month of each sum.
+    holds the first month of each sum.  Units that add up to more than 64 bits
+    cannot be real: such a sum is null and counts nowhere, here and in all reports.
     """
     typed = typed_lines(lines)
-    sums = [F.sum(c).alias(c) for c in ("quantity", "earnings", "gross_earnings")]
+    sums = [F.try_sum(c).alias(c) for c in ("quantity", "earnings", "gross_earnings")]
     if "sale_month" not in keys:
         sums.append(F.min("sale_month").alias("sale_month"))
     cells = typed.groupBy(*_keys(by, *keys)).agg(*sums)

@@ -30,7 +30,7 @@ def _rate_or_null(g: str, q: str):
 
 def catalog_rate(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Gross earnings per stream over all streaming lines of each catalog."""
-    g = _streaming(prepared).groupBy(*by).agg(F.sum("quantity").alias("Q"), F.sum("gross_earnings").alias("G"))
+    g = _streaming(prepared).groupBy(*by).agg(F.try_sum("quantity").alias("Q"), F.sum("gross_earnings").alias("G"))
     return g.select(
         *by,
         F.col("Q").alias("streams"),
@@ -54,7 +54,7 @@ def rate_by(
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     g = _streaming(prepared).filter(cond).groupBy(*by, *keys).agg(
-        F.sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G")
+        F.try_sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G")
     )
     if min_streams is not None:
         g = g.filter(F.col("Q") >= min_streams)
@@ -122,24 +122,24 @@ def song_rate_drivers(prepared: DataFrame, by: Sequence[str] = CATALOG, top_n: i
     songs = driver_songs(prepared, by, top_n)
     streaming = _streaming(prepared).join(songs.select(*by, "title"), [*by, "title"], "left_semi")
     per = streaming.groupBy(*by, "title").agg(
-        F.sum("quantity").alias("SQ"),
+        F.try_sum("quantity").alias("SQ"),
         F.sum("earnings").alias("SE"),
         F.sum("gross_earnings").alias("SG"),
         F.count_distinct("store").alias("platform_count"),
     )
 
     def primary(key: str, name: str) -> DataFrame:
-        cells = streaming.filter(F.col(key).isNotNull()).groupBy(*by, "title", key).agg(F.sum("quantity").alias("kq"))
+        cells = streaming.filter(F.col(key).isNotNull()).groupBy(*by, "title", key).agg(F.try_sum("quantity").alias("kq"))
         lead = cells.groupBy(*by, "title").agg(F.min_by(F.struct(key, "kq"), F.struct((-F.col("kq")).alias("n"), F.col(key))).alias("p"))
         return lead.select(*by, "title", F.col(f"p.{key}").alias(name), F.col("p.kq").alias(f"{name}_q"))
 
     catalog = _streaming(prepared).groupBy(*by).agg(
-        F.sum("quantity").alias("CQ"), F.sum("gross_earnings").alias("CG")
+        F.try_sum("quantity").alias("CQ"), F.sum("gross_earnings").alias("CG")
     ).withColumn("catalog", F.when(F.col("CQ") > 0, as_double("CG") / as_double("CQ")).otherwise(0.0))
     type_rates = (
         _streaming(prepared)
         .groupBy(*by, "release_type")
-        .agg(F.sum("quantity").alias("TQ"), F.sum("gross_earnings").alias("TG"))
+        .agg(F.try_sum("quantity").alias("TQ"), F.sum("gross_earnings").alias("TG"))
         .select(*by, "release_type", F.when(F.col("TQ") > 0, as_double("TG") / as_double("TQ")).otherwise(0.0).alias("type_rate"))
     )
     first = first_release(prepared.join(songs.select(*by, "title"), [*by, "title"], "left_semi"), by)
@@ -183,11 +183,11 @@ def song_rate_drivers(prepared: DataFrame, by: Sequence[str] = CATALOG, top_n: i
 def _song_detail(prepared: DataFrame, key: str, by: Sequence[str], top_n: int, limit: int | None) -> DataFrame:
     songs = driver_songs(prepared, by, top_n).select(*by, "title")
     streaming = _streaming(prepared).join(songs, [*by, "title"], "left_semi")
-    whole = streaming.groupBy(*by, "title").agg(F.sum("quantity").alias("WQ"))
+    whole = streaming.groupBy(*by, "title").agg(F.try_sum("quantity").alias("WQ"))
     cells = (
         streaming.filter(F.col(key).isNotNull())
         .groupBy(*by, "title", key)
-        .agg(F.sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G"))
+        .agg(F.try_sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G"))
         .filter(F.col("Q") >= 100)
     )
     cols = []
@@ -226,14 +226,14 @@ def matrix_cells(
     streaming = _streaming(prepared)
 
     def leaders(key: str, k: int) -> DataFrame:
-        per = streaming.filter(F.col(key).isNotNull()).groupBy(*by, key).agg(F.sum("quantity").alias("kq"))
+        per = streaming.filter(F.col(key).isNotNull()).groupBy(*by, key).agg(F.try_sum("quantity").alias("kq"))
         return top_k(per, k, [F.col("kq").desc(), F.col(key)], by).select(*by, key)
 
     cells = (
         streaming.join(leaders("store", top_platforms), [*by, "store"], "left_semi")
         .join(leaders("country", top_countries), [*by, "country"], "left_semi")
         .groupBy(*by, "store", "country")
-        .agg(F.sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G"))
+        .agg(F.try_sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G"))
     )
     return cells.filter(F.col("Q") >= 1000)
 

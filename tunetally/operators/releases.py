@@ -35,7 +35,7 @@ def _with_release_data(df: DataFrame, prepared: DataFrame, by: Sequence[str]) ->
 def release_breakdown(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Units and earnings per release with its name, type and track count."""
     g = prepared.filter(F.col("upc").isNotNull()).groupBy(*by, "upc", "release_name", "release_type", "track_count").agg(
-        F.sum("quantity").alias("streams"), F.sum("earnings").alias("E")
+        F.try_sum("quantity").alias("streams"), F.sum("earnings").alias("E")
     )
     return g.select(*by, "upc", "release_name", "release_type", "track_count", "streams", round_money("E").alias("earnings"))
 
@@ -53,7 +53,7 @@ def cross_released_songs(prepared: DataFrame, by: Sequence[str] = CATALOG) -> Da
 def release_type_summary(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Units, earnings, release and track counts, shares and rate per release type."""
     g = prepared.groupBy(*by, "release_type").agg(
-        F.sum("quantity").alias("Q"),
+        F.try_sum("quantity").alias("Q"),
         F.sum("earnings").alias("E"),
         sum_if(_streaming(), "quantity").alias("SQ"),
         sum_if(_streaming(), "gross_earnings").alias("SG"),
@@ -62,7 +62,7 @@ def release_type_summary(prepared: DataFrame, by: Sequence[str] = CATALOG) -> Da
     g = g.join(counts, [*by, "release_type"], "left").withColumns(
         {"release_count": zero_if_null("release_count"), "track_count": zero_if_null("track_count")}
     )
-    totals = prepared.groupBy(*by).agg(F.sum("earnings").alias("TE"), F.sum("quantity").alias("TQ"))
+    totals = prepared.groupBy(*by).agg(F.sum("earnings").alias("TE"), F.try_sum("quantity").alias("TQ"))
     out = _with_release_data(g, prepared, by).join(totals, list(by))
     e = F.bround("E", 2)
     te, tq = as_double("TE"), as_double("TQ")
@@ -82,7 +82,7 @@ def release_type_summary(prepared: DataFrame, by: Sequence[str] = CATALOG) -> Da
 def release_type_monthly_trend(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Monthly units, earnings, song count and streaming rate per release type."""
     g = prepared.filter(F.col("month").isNotNull()).groupBy(*by, "month", "release_type").agg(
-        F.sum("quantity").alias("streams"),
+        F.try_sum("quantity").alias("streams"),
         F.sum("earnings").alias("E"),
         F.count_distinct("title").alias("song_count"),
         sum_if(_streaming(), "quantity").alias("SQ"),
@@ -105,7 +105,7 @@ def release_type_performance(prepared: DataFrame, by: Sequence[str] = CATALOG) -
     streaming = prepared.filter(_streaming())
     g = streaming.filter(F.col("release_type").isin(RELEASE_TYPES)).groupBy(*by, "release_type").agg(
         F.count_distinct("upc").alias("count"),
-        F.sum("quantity").alias("Q"),
+        F.try_sum("quantity").alias("Q"),
         F.sum("earnings").alias("E"),
         F.sum("gross_earnings").alias("G"),
     )
@@ -160,7 +160,7 @@ def cross_release_performance(prepared: DataFrame, by: Sequence[str] = CATALOG)
         .groupBy(*by, "title")
         .agg(
             F.count_distinct("release_type").alias("types"),
-            F.sum("quantity").alias("Q"),
+            F.try_sum("quantity").alias("Q"),
             zero_if_null(sum_if(single, "quantity")).alias("sq"),
             zero_if_null(sum_if(single, "earnings"), "decimal(38,10)").alias("se"),
             sum_if(single, "gross_earnings").alias("sg"),
@@ -204,7 +204,7 @@ def platform_by_release_type(prepared: DataFrame, by: Sequence[str] = CATALOG) -
     stores = (
         typed.filter(F.col("store").isNotNull())
         .groupBy(*by, "release_type", "store")
-        .agg(F.sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G"))
+        .agg(F.try_sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G"))
         .filter(F.col("Q") >= 1000)
     )
     best = top_k(stores, 1, [F.col("E").desc(), F.col("store")], [*by, "release_type"])
@@ -286,7 +286,7 @@ def variant_performance(prepared: DataFrame, by: Sequence[str] = CATALOG, limit:
     songs = (
         prepared.filter(F.col("title").isNotNull())
         .groupBy(*by, "title")
-        .agg(F.sum("earnings").alias("E"), F.sum("quantity").alias("Q"))
+        .agg(F.sum("earnings").alias("E"), F.try_sum("quantity").alias("Q"))
         .withColumn("is_variant", _is_variant(F.col("title")))
     )
     base = F.trim(F.substring_index(F.substring_index(F.col("title"), "(", 1), " - ", 1))

@@ -38,7 +38,7 @@ def measures(prepared: DataFrame, keys: Sequence[str], by: Sequence[str] = CATAL
     SQ, SE and SG are null for a group without streaming lines.
     """
     return prepared.groupBy(*by, *keys).agg(
-        F.sum("quantity").alias("Q"),
+        F.try_sum("quantity").alias("Q"),
         F.sum("earnings").alias("E"),
         F.sum("gross_earnings").alias("G"),
         sum_if(_streaming(), "quantity").alias("SQ"),
@@ -49,7 +49,7 @@ def measures(prepared: DataFrame, keys: Sequence[str], by: Sequence[str] = CATAL
 
 def catalog_totals(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Per catalog: E and Q over all lines (null keys included)."""
-    return prepared.groupBy(*by).agg(F.sum("earnings").alias("TE"), F.sum("quantity").alias("TQ"))
+    return prepared.groupBy(*by).agg(F.sum("earnings").alias("TE"), F.try_sum("quantity").alias("TQ"))
 
 
 def top_k(df: DataFrame, k: int | None, order: Sequence[Column], partition: Sequence[str], name: str = "rank") -> DataFrame:
@@ -83,7 +83,7 @@ def overview(prepared: DataFrame, by: Sequence[str] = CATALOG, values: DataFrame
     P = ~_streaming()
     agg = prepared.groupBy(*by).agg(
         F.sum("earnings").alias("E"),
-        F.sum("quantity").alias("Q"),
+        F.try_sum("quantity").alias("Q"),
         F.min("month").alias("first_month"),
         F.max("month").alias("last_month"),
         sum_if(_streaming(), "quantity").alias("SQ"),
@@ -131,7 +131,7 @@ def _change_pct(current: Column, previous: Column, *, first: Column, zero_prev:
 def monthly_trend(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Monthly units, earnings and change from the previous month with sales."""
     m = prepared.filter(F.col("month").isNotNull()).groupBy(*by, "month").agg(
-        F.sum("quantity").alias("streams"), F.bround(F.sum("earnings"), 2).alias("e")
+        F.try_sum("quantity").alias("streams"), F.bround(F.sum("earnings"), 2).alias("e")
     )
     prev = F.lag("e").over(Window.partitionBy(*by).orderBy("month"))
     m = m.withColumn("p", prev)
@@ -151,7 +151,7 @@ def yearly_trend(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
     """Yearly units, earnings, growth, streaming rate, song count, best song and store."""
     dated = prepared.filter(F.col("year").isNotNull())
     y = dated.groupBy(*by, "year").agg(
-        F.sum("quantity").alias("streams"),
+        F.try_sum("quantity").alias("streams"),
         F.bround(F.sum("earnings"), 2).alias("e"),
         sum_if(_streaming(), "quantity").alias("SQ"),
         sum_if(_streaming(), "gross_earnings").alias("SG"),
@@ -343,7 +343,7 @@ def platform_song_matrix(prepared: DataFrame, by: Sequence[str] = CATALOG, top_s
         .agg(
             F.sum("earnings").alias("E"),
             F.sum("gross_earnings").alias("G"),
-            F.sum("quantity").alias("Q"),
+            F.try_sum("quantity").alias("Q"),
             F.bool_and("is_streaming").alias("streaming"),
         )
     )
@@ -366,7 +366,7 @@ def _markets(prepared: DataFrame, by: Sequence[str], min_streams: int, ascending
     per = (
         prepared.filter(_streaming() & F.col("country").isNotNull())
         .groupBy(*by, "country")
-        .agg(F.sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G"))
+        .agg(F.try_sum("quantity").alias("Q"), F.sum("earnings").alias("E"), F.sum("gross_earnings").alias("G"))
         .filter(F.col("Q") > min_streams)
         .withColumn("rate", as_double("G") / as_double("Q"))
     )

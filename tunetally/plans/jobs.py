@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.operators import anomalies, drilldown, forecasts, peers, prepare, rates, releases, reports, segments, statistics
+from tunetally.operators import anomalies, drilldown, forecasts, peers, prepare, rates, releases, reports, segments, songs, statistics
 from tunetally.operators.restatements import upsert_lines
 from tunetally.plans import analysis, upload
 from tunetally.session import checkpoint_dir, scratch_path, ship_packages
@@ -108,6 +108,11 @@ def song_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.song_breakdown(sales(spark, tables_dir, "title", "store"))
 
 
+def resolve_songs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles joined into songs, so that earnings are not split over spellings."""
+    return songs.resolve_songs(lines(spark, tables_dir))
+
+
 def platform_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.platform_breakdown(sales(spark, tables_dir, "store"))
 
