@@ -408,15 +408,16 @@ def write_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register one run per accepted export file with lines."""
-    files = read_table(spark, tables_dir, "export_files")
-    verdicts = validation.validate_exports(files).filter("accepted").select("file_id", "account_id", "filename")
-    summary = validation.file_line_summary(lines(spark, tables_dir))
-    candidates = verdicts.join(summary, "file_id").select(
-        "file_id", "account_id", "filename", F.col("rows_processed").alias("row_count"), "date_range_start", "date_range_end"
-    )
+    """Register one run per accepted export file with lines, after its result is stored."""
     store = RunStore(spark, scratch_path(spark, "run-store"))
-    return store.register_runs(candidates, read_table(spark, tables_dir, "accounts"))
+    return upload.register_exports(read_table(spark, tables_dir, "export_files"), lines(spark, tables_dir), read_table(spark, tables_dir, "accounts"), store)
+
+
+def reconcile_run_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every run's payloads as one object at its path and compare runs with results."""
+    ready(spark)
+    runs, payloads = (read_table(spark, tables_dir, name) for name in ("analysis_runs", "run_payloads"))
+    return run_store.reconcile_runs(runs, payloads, scratch_path(spark, "run-results"))
 
 
 def list_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
