@@ -239,21 +239,26 @@ def analysis_frames(prepared: DataFrame, by: Sequence[str] = CATALOG, status: Da
     return frames
 
 
-def _prepare_once(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Sale cells of the prepared lines and the insight status, each written once under ``work``."""
-    prepared = write_prepared(spark, sale_cells(lines, by=by), os.path.join(work, "cells"))
+def _stored_with_status(spark: SparkSession, cells: DataFrame, work: str, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Sale cells and their insight status, each written once under ``work``."""
+    prepared = write_prepared(spark, cells, os.path.join(work, "cells"))
     status_path = os.path.join(work, "status")
     insight_status(prepared, by).write.mode("overwrite").parquet(status_path)
     return prepared, spark.read.parquet(status_path)
 
 
-def run_full_analysis(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str] = CATALOG, threads: int = 16) -> DataFrame:
-    """Prepare ``lines`` once, then write every report under ``work``; returns the long report table."""
-    prepared, status = _prepare_once(spark, lines, work, by)
+def analyse_cells(spark: SparkSession, cells: DataFrame, work: str, by: Sequence[str] = CATALOG, threads: int = 16) -> DataFrame:
+    """Write every report over ``cells`` (as from ``sale_cells``) under ``work``; returns the long report table."""
+    prepared, status = _stored_with_status(spark, cells, work, by)
     return materialize_reports(spark, analysis_frames(prepared, by, status), by, os.path.join(work, "reports"), threads)
 
 
+def run_full_analysis(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str] = CATALOG, threads: int = 16) -> DataFrame:
+    """Sum ``lines`` once, then write every report under ``work``; returns the long report table."""
+    return analyse_cells(spark, sale_cells(lines, by=by), work, by, threads)
+
+
 def run_all_insights(spark: SparkSession, lines: DataFrame, work: str, by: Sequence[str] = CATALOG, threads: int = 16) -> DataFrame:
-    """Prepare ``lines`` once, then write every insight report under ``work``; returns the long report table."""
-    prepared, status = _prepare_once(spark, lines, work, by)
+    """Sum ``lines`` once, then write every insight report under ``work``; returns the long report table."""
+    prepared, status = _stored_with_status(spark, sale_cells(lines, by=by), work, by)
     return materialize_reports(spark, insight_frames(prepared, by, status), by, os.path.join(work, "reports"), threads)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tunetally.operators import anomalies, drilldown, forecasts, peers, prepare, rates, releases, reports, segments, songs, statistics
 from tunetally.operators.restatements import upsert_lines
-from tunetally.plans import analysis, upload
+from tunetally.plans import analysis, refresh, upload
 from tunetally.session import checkpoint_dir, scratch_path, ship_packages
 from tunetally.sources import run_store, validation
 from tunetally.sources.run_store import RunStore
@@ -374,6 +374,14 @@ def full_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.run_full_analysis(spark, lines(spark, tables_dir), scratch_path(spark, "full-analysis"))
 
 
+def refresh_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take all export files into the stored reports, then once more, which changes nothing."""
+    root = scratch_path(spark, "stored-reports")
+    for _ in range(2):
+        refresh.refresh_reports(spark, read_table(spark, tables_dir, "export_files"), lines(spark, tables_dir), root)
+    return refresh.renewals(spark, root)
+
+
 def analyze_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = scratch_path(spark, "upload")
     store = RunStore(spark, os.path.join(work, "store"))
