@@ -237,6 +237,14 @@ REPORT_KEYS = [
 ]
 
 
+def sum_lines(typed: DataFrame, keys: Sequence[str], by: Sequence[str] = CATALOG) -> DataFrame:
+    """Units and earnings of typed lines per catalog and ``keys``, with the first month of each sum."""
+    sums = [F.try_sum(c).alias(c) for c in ("quantity", "earnings", "gross_earnings")]
+    if "sale_month" not in keys:
+        sums.append(F.min("sale_month").alias("sale_month"))
+    return typed.groupBy(*_keys(by, *keys)).agg(*sums)
+
+
 def sale_cells(lines: DataFrame, keys: Sequence[str] = REPORT_KEYS, by: Sequence[str] = CATALOG) -> DataFrame:
     """Export lines summed per catalog and ``keys``, then classified.
 
@@ -248,10 +256,7 @@ def sale_cells(lines: DataFrame, keys: Sequence[str] = REPORT_KEYS, by: Sequence
     cannot be real: such a sum is null and counts nowhere, here and in all reports.
     """
     typed = typed_lines(lines)
-    sums = [F.try_sum(c).alias(c) for c in ("quantity", "earnings", "gross_earnings")]
-    if "sale_month" not in keys:
-        sums.append(F.min("sale_month").alias("sale_month"))
-    cells = typed.groupBy(*_keys(by, *keys)).agg(*sums)
+    cells = sum_lines(typed, keys, by)
     if "store" in keys:
         cells = with_streaming(cells, typed, by)
     if "upc" in keys:

@@ -233,24 +233,23 @@ def country_breakdown(prepared: DataFrame, by: Sequence[str] = CATALOG, limit: i
 
 
 def concentration(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame:
-    """Shares of the leading songs, stores and countries; songs under one percent."""
-    dims = None
-    for dim, key in (("song", "title"), ("platform", "store"), ("country", "country")):
-        part = (
-            prepared.filter(F.col(key).isNotNull())
-            .groupBy(*by, key)
-            .agg(F.sum("earnings").alias("E"))
-            .select(*by, F.lit(dim).alias("dim"), F.col(key).alias("name"), "E")
-        )
-        dims = part if dims is None else dims.unionByName(part)
-    totals = catalog_totals(prepared, by)
-    under = (
-        dims.filter(F.col("dim") == "song")
-        .join(totals, list(by))
-        .groupBy(*by)
-        .agg(F.count_if(ratio("E", "TE") < 0.01).alias("underperforming_songs"))
+    """Shares of the leading songs, stores and countries; songs under one percent.
+
+    One pass sums earnings by song, by store, by country and in all; also lines can be given.
+    """
+    names = {"song": "title", "platform": "store", "country": "country"}
+    sets = [[*by, name] for name in names.values()] + [list(by)]
+    dim = F.lit("all")
+    for kind, name in names.items():
+        dim = F.when(F.grouping(name) == 0, kind).otherwise(dim)
+    sums = prepared.groupingSets(sets, *by, *names.values()).agg(dim.alias("dim"), F.sum("earnings").alias("E"))
+    sums = sums.select(*by, "dim", F.coalesce(*names.values()).alias("name"), "E").filter("dim = 'all' or name is not null")
+    ranked = sums.withColumns(
+        {
+            "TE": F.max(F.when(F.col("dim") == "all", F.col("E"))).over(Window.partitionBy(*by)),
+            "rank": F.row_number().over(Window.partitionBy(*by, "dim").orderBy(F.desc("E"), "name")),
+        }
     )
-    leaders = top_k(dims, 10, [F.col("E").desc(), F.col("name").asc()], [*by, "dim"])
 
     def share(dim: str, k: int) -> Column:
         return F.sum(F.when((F.col("dim") == dim) & (F.col("rank") <= k), F.col("E")))
@@ -258,7 +257,9 @@ def concentration(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame
     def first(dim: str) -> Column:
         return F.max(F.when((F.col("dim") == dim) & (F.col("rank") == 1), F.col("name")))
 
-    tops = leaders.groupBy(*by).agg(
+    out = ranked.groupBy(*by).agg(
+        F.max("TE").alias("TE"),
+        F.count_if((F.col("dim") == "song") & (ratio("E", "TE") < 0.01)).alias("underperforming_songs"),
         share("song", 1).alias("s1"),
         share("song", 3).alias("s3"),
         share("song", 10).alias("s10"),
@@ -270,7 +271,6 @@ def concentration(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame
         first("platform").alias("platform_top1_name"),
         first("country").alias("country_top1_name"),
     )
-    out = totals.join(tops, list(by), "left").join(under, list(by), "left")
 
     def p(c: str) -> Column:
         return pct(zero_if_null(c, "decimal(38,10)"), "TE")
@@ -287,7 +287,7 @@ def concentration(prepared: DataFrame, by: Sequence[str] = CATALOG) -> DataFrame
         p("c1").alias("country_top1_pct"),
         "country_top1_name",
         p("c5").alias("country_top5_pct"),
-        zero_if_null("underperforming_songs").alias("underperforming_songs"),
+        "underperforming_songs",
     )
 
 
@@ -307,13 +307,9 @@ def growth_analysis(prepared: DataFrame, by: Sequence[str] = CATALOG, months: in
         zero_if_null(sum_if(recent & _streaming(), "quantity")).alias("recent_streams"),
     )
     per = per.filter(F.col("recent_streams") >= 1000).withColumn("change", F.col("recent") - F.col("previous"))
-    up = top_k(per.filter(F.col("change") > 0), 5, [F.col("change").desc(), F.col("title")], by).withColumn(
-        "direction", F.lit("growing")
-    )
-    down = top_k(per.filter(F.col("change") < 0), 5, [F.col("change").asc(), F.col("title")], by).withColumn(
-        "direction", F.lit("declining")
-    )
-    both = up.unionByName(down)
+    direction = F.when(F.col("change") > 0, "growing").otherwise("declining")
+    moved = per.filter("change <> 0").withColumn("direction", direction)
+    both = top_k(moved, 5, [F.abs("change").desc(), F.col("title")], [*by, "direction"])
     prev_d = as_double("previous")
     return both.select(
         *by,

@@ -122,11 +122,11 @@ def country_breakdown_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def concentration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.concentration(stored_sales(spark, tables_dir, "title", "store", "country"))
+    return reports.concentration(prepare.typed_lines(lines(spark, tables_dir)))
 
 
 def growth_analysis_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.growth_analysis(stored_sales(spark, tables_dir, "sale_month", "title", "store"))
+    return reports.growth_analysis(sales(spark, tables_dir, "sale_month", "title", "store"))
 
 
 def platform_song_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
