@@ -1,5 +1,6 @@
 """p-values, smoothing, Holt-Winters and clustering against closed forms and brute force."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -152,3 +153,22 @@ def test_release_type_anova_without_spread_has_p_one(spark, monkeypatch):
     monkeypatch.setattr(statistics, "release_catalogs", lambda prepared, by: spark.createDataFrame([(1,)], "account_id bigint"))
     out = statistics.release_type_anova(None).collect()[0]
     assert out.f_stat is None and out.p == 1.0 and not out.significant and out.confidence == "low"
+
+
+def test_backtest_predicts_from_earlier_months_only(spark):
+    """Made-up series: 18, 30 and 17 months with sales; changing the last six changes no prediction."""
+    rows = [(account, dt.date(2020 + i // 12, i % 12 + 1, 1), 1, float(100 + 10 * (i % 12) + account)) for account, n in ((1, 18), (2, 30), (3, 17)) for i in range(n)]
+
+    def backtest(change):
+        last = {1: 12, 2: 24}
+        changed = [(a, m, q, e * change if (m.year - 2020) * 12 + m.month > last.get(a, 0) else e) for a, m, q, e in rows]
+        lines = spark.createDataFrame(changed, "account_id long, sale_month date, quantity long, earnings double").withColumn("earnings", F.col("earnings").cast("decimal(28,10)"))
+        return {(r.account_id, r.step): r for r in forecasts.forecast_backtest(lines).collect()}
+
+    usual, nothing = backtest(1.0), backtest(0.0)
+    assert set(usual) == set(nothing) == {(account, step) for account in (1, 2) for step in range(1, 7)}
+    for (account, step), row in usual.items():
+        assert row.model == ("simple" if account == 1 else "holt_winters")
+        assert row.month == f"{2021 if account == 1 else 2022}-{step:02}" and row.actual_earnings == 90 + 10 * step + account
+        assert row.error_pct == round(100 * (row.predicted_earnings / row.actual_earnings - 1), 1)
+        assert (nothing[account, step].predicted_earnings, nothing[account, step].error_pct) == (row.predicted_earnings, None)

@@ -337,6 +337,10 @@ def seasonal_pattern_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.seasonal_pattern(sales(spark, tables_dir, "sale_month"))
 
 
+def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasts.forecast_backtest(prepare.sum_lines(prepare.typed_lines(lines(spark, tables_dir)), ["sale_month"]))
+
+
 def forecast_by_release_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.forecast_by_release_type(stored_sales(spark, tables_dir, "sale_month", "upc"))
 
