@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import HAND_EXPORT, lines_frame
@@ -113,6 +114,17 @@ def test_ingest_stream_exactly_once(spark, small_dir):
     assert quarantine.filter("quarantine_reason IS NULL").count() == 0
 
 
+@pytest.mark.parametrize("accepted", [True, False])
+def test_ingest_when_all_lines_go_one_way(spark, tmp_path, accepted):
+    lines_frame(spark, HAND_EXPORT).write.parquet(str(tmp_path / "in"))
+    header = "Sale Month\tStore\tTitle\tQuantity\tEarnings (USD)"
+    files = spark.createDataFrame([(10, 1, "a.tsv" if accepted else "a.pdf", 10, header)], "file_id long, account_id long, filename string, size_bytes long, header string")
+    out = ingest.run_ingest(spark, str(tmp_path / "in"), None, files, str(tmp_path / "work"))
+    counts = out.count(), ingest.read_quarantine(spark, str(tmp_path / "work")).count()
+    assert counts == ((len(HAND_EXPORT), 0) if accepted else (0, len(HAND_EXPORT)))
+    assert out.columns == ingest.read_prepared(spark, str(tmp_path / "work")).columns and "earnings" in out.columns
+
+
 def test_streaming_split_covers_all_lines(spark):
     rows = [("2024-01", "Spotify", "A", "US", "1", "100", "10", "0.1"), ("2024-01", "iTunes", "B", "US", "1", "100", "1", "0.9")]
     cells = monthly_earnings.store_month_cells(lines_frame(spark, rows))
