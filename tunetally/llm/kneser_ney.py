@@ -1,38 +1,41 @@
-"""Interpolated Kneser-Ney character models of several languages in sorted hash arrays.
+"""Interpolated Kneser-Ney character models of several languages.
 
-Spark counts the character n-grams of each language; ``fit`` turns the counts into
-probabilities; ``CharacterModels`` looks them up for whole blocks of texts at once.
+Spark counts the character n-grams of each language and turns the counts into chances,
+one order after the other. Every n-gram counts, however rare. The chances of the most
+used ones travel to the tasks in sorted hash arrays; texts are joined with the others.
 
-Characters become symbols of 12 bits, so an n-gram of up to five is one 64-bit code:
-code points below 2,048 stand for themselves, others share the symbols above.
+Characters become symbols of 16 bits, so an n-gram of up to four is one 64-bit code.
+Characters beyond 65,535 share the 2,048 symbols that stand for no character.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunetally.llm.blocks import SortedHashes, TextBlock, mix, text_blocks
+from tunetally.llm.blocks import TextBlock, text_blocks
 from tunetally.llm.tables import written
 
-BITS, SYMBOLS = 12, 1 << 12
+BITS, SYMBOLS = 16, 1 << 16
 _EDGE = 1  # stands before the first character of a text
-MOST_NGRAMS = 4_000_000
-_BACKOFF = 1 << 63
+_NO_CHARACTERS = 0xD800, 2048
+# At most so many chances travel to the tasks that score.
+MOST_CHANCES = 4_000_000
 
 
 @lru_cache(maxsize=2)
 def _symbols(letters_only: bool) -> np.ndarray:
-    points = np.arange(0x30000, dtype=np.uint32)
-    table = np.where(points < 2048, points, 2048 + mix(points.astype(np.uint64)) % np.uint64(2048)).astype(np.uint16)
+    points = np.arange(0x110000, dtype=np.uint32)
+    first, n = _NO_CHARACTERS
+    table = np.where(points < SYMBOLS, points, first + points % n).astype(np.uint16)
     if letters_only:
-        for point in range(0x30000):
+        for point in range(len(table)):
             char = chr(point)
             if not char.isalpha():
                 table[point] = 32
@@ -45,9 +48,8 @@ def symbols_of(block: TextBlock, letters_only: bool) -> tuple[np.ndarray, np.nda
     """Symbols of all texts in a row and their bounds; with ``letters_only``, letters are
     lower-cased and everything else is a space."""
     points = np.frombuffer(block.bytes.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    table = _symbols(letters_only)
     bounds = np.concatenate(([0], np.cumsum((block.bytes & 0xC0) != 0x80)))[block.bounds]
-    return table[np.minimum(points, len(table) - 1)], bounds
+    return _symbols(letters_only)[points], bounds
 
 
 def ngram_codes(symbols: np.ndarray, bounds: np.ndarray, order: int, bits: int = BITS, edge: int = _EDGE) -> np.ndarray:
@@ -86,26 +88,27 @@ class Tally:
             self.codes, self.counts, self._new, self.waiting = codes[first], np.add.reduceat(counts[order], first), [], 0
 
 
-def _count(order: int, letters_only: bool, only: Callable[[TextBlock], np.ndarray] | None, flush: int = 1 << 21):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str | None, Tally] = {}
+def _count(order: int, letters_only: bool, learn: Callable[[TextBlock], np.ndarray]):
+    def count(batches: Iterator[pa.RecordBatch], flush: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str | None, bool], Tally] = {}
 
         def rows() -> Iterator[pa.RecordBatch]:
-            for language, tally in held.items():
+            for (language, learned), tally in held.items():
                 tally.settle()
                 names = pa.array([language] * len(tally.codes), pa.string())
-                yield pa.RecordBatch.from_arrays([names, pa.array(tally.codes.view(np.int64)), pa.array(tally.counts)], names=["language", "code", "n"])
+                columns = [names, pa.array(tally.codes.view(np.int64)), pa.array(tally.counts * learned), pa.array(tally.counts)]
+                yield pa.RecordBatch.from_arrays(columns, names=["language", "code", "n", "uses"])
             held.clear()
 
         for block in text_blocks(batches):
             symbols, bounds = symbols_of(block, letters_only)
-            codes = ngram_codes(symbols, bounds, order)
+            codes = ngram_codes(symbols, bounds, order, BITS)
             group, languages = pd.factorize(np.array(block.column("language").to_pylist(), object), use_na_sentinel=False)
-            if only is not None:
-                group = np.where(only(block), group, -1)
+            group = 2 * group + learn(block)
             owner = np.repeat(group, np.diff(bounds))
-            for i, language in enumerate(languages):
-                held.setdefault(None if pd.isna(language) else language, Tally()).add(codes[owner == i])
+            for i in np.unique(group):
+                language = languages[i // 2]
+                held.setdefault((None if pd.isna(language) else language, bool(i % 2)), Tally()).add(codes[owner == i])
             if sum(len(tally.codes) for tally in held.values()) > flush:
                 yield from rows()
         yield from rows()
@@ -113,99 +116,61 @@ def _count(order: int, letters_only: bool, only: Callable[[TextBlock], np.ndarra
     return count
 
 
-def count_ngrams(
-    texts: DataFrame, order: int, letters_only: bool, only: Callable[[TextBlock], np.ndarray] | None = None, most: int = MOST_NGRAMS
-) -> pa.Table:
-    """Counts of all n-grams by language over ``texts`` (``text``, ``language``).
+def count_ngrams(texts: DataFrame, order: int, letters_only: bool, learn: Callable[[TextBlock], np.ndarray]) -> DataFrame:
+    """``language, code, n, uses`` of all n-grams in ``texts`` (``text``, ``language``).
 
-    ``only`` flags the texts of a block that count; by default all do. A model must
-    fit in a task's memory: if there are more than ``most`` n-grams, the rarest are
-    left out by count, as is usual for such models.
+    ``uses`` counts all texts, ``n`` only those that ``learn`` flags in a block.
     """
-    counted = texts.select("text", "language").mapInArrow(_count(order, letters_only, only), "language string, code long, n long")
-    counts = written(counted.groupBy("language", "code").agg(F.sum("n").alias("n")), "ngram-counts")
-    least, total = 1, counts.count()
-    while total > most:
-        least *= 2
-        total = counts.filter(F.col("n") >= least).count()
-    return counts.filter(F.col("n") >= least).toArrow()
-
-
-def _discounts(counts: np.ndarray, modified: bool) -> np.ndarray:
-    """Discount of counts 0, 1, 2 and 3 or more; one for all counts unless ``modified``."""
-    n = np.array([np.count_nonzero(counts == k) for k in range(1, 5)], float)
-    if not n[:2].all():
-        return np.array([0, 0.5, 0.5, 0.5])
-    y = n[0] / (n[0] + 2 * n[1])
-    if not modified or not n.all():
-        return np.array([0, y, y, y])
-    return np.concatenate(([0], np.clip([k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3)], 0.05, [0.95, 1.95, 2.95])))
-
-
-def fit(counts: pa.Table, order: int, modified: bool) -> CharacterModels:
-    """Models of all languages in ``counts`` (``language``, ``code``, ``n``).
-
-    The top order uses plain counts; an n-gram of a lower order counts the different
+    counted = texts.select("text", "language").mapInArrow(_count(order, letters_only, learn), "language string, code long, n long, uses long")
+    return written(counted.groupBy("language", "code").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "ngram-counts")
+
+
+def _discounts(modified: bool) -> Column:
+    """What is taken off counts of 1, 2 and 3 or more; the same for all unless ``modified``."""
+    seen = [F.count_if(F.col("n") == k) for k in range(1, 5)]
+    share = F.try_divide(seen[0], seen[0] + 2 * seen[1])
+    plain = F.when((seen[0] > 0) & (seen[1] > 0), share).otherwise(0.5)
+    if not modified:
+        return F.array(plain, plain, plain)
+    enough = F.least(*seen) > 0
+    own = [F.lit(k) - (k + 1) * share * F.try_divide(seen[k], seen[k - 1]) for k in (1, 2, 3)]
+    return F.array(*[F.when(enough, F.greatest(F.lit(0.05), F.least(F.lit(k - 0.05), off))).otherwise(plain) for k, off in enumerate(own, 1)])
+
+
+def ngram_chances(grams: DataFrame, order: int, modified: bool) -> DataFrame:
+    """Add ``log`` to ``grams`` (``language, code, n, uses``): the natural-log chance of the last character after the others.
+
+    The top order uses the counts ``n``; an n-gram of a lower order counts the different
     characters seen before it. Every order is interpolated with the next lower one,
-    the lowest with equal chances for all symbols.
+    the lowest with equal chances for all symbols. An n-gram with ``n`` 0 gets the
+    chance that its language leaves for it.
+
+    All n-grams of one context lie in one group, which has at most one row per symbol.
     """
-    names = sorted(set(counts["language"].to_pylist()), key=str)
-    owner = np.array([names.index(x) for x in counts["language"].to_pylist()], np.int64)
-    codes, n = counts["code"].to_numpy().view(np.uint64), counts["n"].to_numpy()
-    tables: list[list[tuple[np.ndarray, np.ndarray]]] = [[(codes[owner == i], n[owner == i]) for i in range(len(names))]]
+    levels = [grams]
     for size in range(order - 1, 0, -1):
-        mask = np.uint64((1 << BITS * size) - 1)
-        tables.insert(0, [np.unique(found & mask, return_counts=True) for found, _ in tables[0]])
-    lower, lower_codes = np.full((1, len(names)), 1 / SYMBOLS), np.zeros(1, np.uint64)
-    keys, values = [], []
-    for size, by_language in enumerate(tables, 1):
-        union = np.unique(np.concatenate([found for found, _ in by_language])) if names else np.zeros(0, np.uint64)
-        contexts, context_of = np.unique(union >> np.uint64(BITS), return_inverse=True)
-        suffix = np.searchsorted(lower_codes, union & np.uint64((1 << BITS * (size - 1)) - 1))
-        chances, rests = np.zeros((len(union), len(names))), np.ones((len(contexts), len(names)))
-        for i, (found, seen) in enumerate(by_language):
-            c = np.zeros(len(union))
-            c[np.searchsorted(union, found)] = seen
-            off = _discounts(seen, modified)[np.minimum(c, 3).astype(int)]
-            total = np.bincount(context_of, c, len(contexts))
-            there = total > 0
-            rests[there, i] = np.bincount(context_of, off, len(contexts))[there] / total[there]
-            chances[:, i] = np.maximum(c - off, 0) / np.maximum(total, 1)[context_of] + rests[context_of, i] * lower[suffix, i]
-        tag = np.uint64(size << BITS * 5)
-        keys += [union | tag, contexts | tag | np.uint64(_BACKOFF)]
-        values += [np.log(chances), np.log(rests)]
-        lower, lower_codes = chances, union
-    return CharacterModels(names, order, np.concatenate(keys), np.concatenate(values).astype(np.float32))
-
-
-class CharacterModels:
-    """Natural-log probabilities of characters under the model of every language."""
-
-    def __init__(self, languages: list[str | None], order: int, keys: np.ndarray, values: np.ndarray) -> None:
-        self.languages, self.order = languages, order
-        self.places = SortedHashes(keys)
-        self.values = np.ascontiguousarray(values[self.places.order])
-
-    def score(self, codes: np.ndarray, pick: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Log probability of each character; ``pick(values, rows, which)`` reads the wanted columns
-        of the table for the characters ``which``."""
-        out, which = None, np.arange(len(codes))
-        for size in range(self.order, 0, -1):
-            tag, part = np.uint64(size << BITS * 5), codes & np.uint64((1 << BITS * size) - 1)
-            at = self.places.find(part | tag)
-            if out is None:
-                out = pick(self.values, at, which)
-                missing = np.flatnonzero(at < 0)
-                out[missing] = 0
-            else:
-                found = at >= 0
-                out[which[found]] += pick(self.values, at[found], which[found])
-                missing = np.flatnonzero(~found)
-            which, codes = which[missing], codes[missing]
-            if not len(which):
-                return out
-            context = self.places.find((part[missing] >> np.uint64(BITS)) | tag | np.uint64(_BACKOFF))
-            known = context >= 0
-            out[which[known]] += pick(self.values, context[known], which[known])
-        out[which] -= np.float32(np.log(SYMBOLS))
-        return out
+        shorter = F.col("code").bitwiseAND(F.lit((1 << BITS * size) - 1)).alias("code")
+        levels.insert(0, written(levels[0].groupBy("language", shorter).agg(F.count_if(F.col("n") > 0).alias("n")), "shorter-ngrams"))
+    every = reduce(DataFrame.union, [level.select(F.lit(size).alias("size"), "language", "n") for size, level in enumerate(levels, 1)])
+    discounts = written(every.groupBy("size", F.col("language").alias("of")).agg(_discounts(modified).alias("off")), "discounts")
+    lower = None
+    for size, level in enumerate(levels, 1):
+        off = discounts.filter(F.col("size") == size).drop("size")
+        level = level.join(off, level["language"].eqNullSafe(off["of"])).drop("of")
+        level = level.withColumn("off", F.when(F.col("n") > 0, F.col("off")[(F.least("n", F.lit(3)) - 1).cast("int")]).otherwise(0.0))
+        context = Window.partitionBy("language", F.shiftrightunsigned("code", BITS))
+        level = level.withColumns({"total": F.sum("n").over(context), "spare": F.sum("off").over(context)})
+        if lower is None:
+            level = level.withColumn("below", F.lit(1 / SYMBOLS))
+        else:
+            short = F.col("code").bitwiseAND(F.lit((1 << BITS * (size - 1)) - 1))
+            level = level.join(lower, level["language"].eqNullSafe(lower["of"]) & (short == lower["ending"])).drop("of", "ending")
+        chance = F.when(F.col("total") > 0, (F.col("n") - F.col("off") + F.col("spare") * F.col("below")) / F.col("total")).otherwise(F.col("below"))
+        lower = level.select(F.col("language").alias("of"), F.col("code").alias("ending"), chance.alias("below"))
+    return level.select("language", "code", "n", "uses", F.log(chance).alias("log"))
+
+
+def codes_by_text(codes: np.ndarray, wanted: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    """For each text, its codes that are ``wanted``."""
+    ends = np.concatenate(([0], np.cumsum(wanted)))[bounds].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(codes[wanted].view(np.int64)))

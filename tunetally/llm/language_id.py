@@ -11,12 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.llm.blocks import span_sums, text_blocks
-from tunetally.llm.kneser_ney import count_ngrams, fit, ngram_codes, symbols_of
-from tunetally.llm.tables import crc_fold, prepare_workers, written
+from tunetally.llm.blocks import SortedHashes, TextBlock, span_sums, text_blocks
+from tunetally.llm.kneser_ney import BITS, MOST_CHANCES, codes_by_text, count_ngrams, ngram_chances, ngram_codes, symbols_of
+from tunetally.llm.tables import crc_fold, frequent_from, prepare_workers, written
 from tunetally.sources.tables import read_table
 
 ORDER = 4
@@ -24,36 +25,73 @@ UNDETERMINED = "und"
 # Rejection starts at this many times the distance from a language's median
 # cross-entropy to that of its 999th of 1,000 learned texts, and at least LEAST_BITS.
 REACH, LEAST_BITS = 3.0, 1.5
+# At most so many characters count as independent evidence for a language.
+EVIDENCE = 20
 _SPACE = 32
 
 
-def _identify(models, order: int):
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = models.value
-        names = np.array([*model.languages, UNDETERMINED], object)
+def _has_language(block: TextBlock) -> np.ndarray:
+    return block.column("language").is_valid().to_numpy(zero_copy_only=False)
+
+
+def _chances_by_language(grams: DataFrame, languages: list[str], order: int) -> DataFrame:
+    """``code, uses, logs``: the log chance of every n-gram in each of ``languages``, in their order."""
+    counts = F.map_from_entries(F.collect_list(F.when(F.col("n") > 0, F.struct("language", "n"))))
+    by_code = grams.groupBy("code").agg(F.sum("uses").alias("uses"), counts.alias("counts"))
+    every = by_code.select("code", "uses", "counts", F.explode(F.array(*map(F.lit, languages))).alias("language"))
+    n = F.coalesce(F.try_element_at("counts", F.col("language")), F.lit(0))
+    every = written(every.select("language", "code", n.alias("n"), "uses"), "ngrams-by-language")
+    chances = ngram_chances(every, order, modified=False)
+    logs = F.array_sort(F.collect_list(F.struct("language", "log")))["log"]
+    return written(chances.groupBy("code").agg(F.first("uses").alias("uses"), logs.alias("logs")), "ngram-chances")
+
+
+def _add_up(frequent, order: int):
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, logs = frequent.value
+        part, row = TaskContext.get().partitionId(), 0
         for block in text_blocks(batches):
             symbols, bounds = symbols_of(block, letters_only=True)
-            letters = span_sums(symbols != _SPACE, bounds)
             # Runs of spaces say nothing about a language.
             told = np.ones(len(symbols), bool)
             told[1:] = (symbols[1:] != _SPACE) | (symbols[:-1] != _SPACE)
-            best, score, bits = np.full(len(block), -1), np.zeros(len(block)), np.zeros(len(block))
-            if model.languages:
-                logs = model.score(ngram_codes(symbols, bounds, order), lambda values, at, which: values[at]) * told[:, None]
-                totals = np.stack([span_sums(logs[:, i], bounds) for i in range(logs.shape[1])], axis=1)
-                lengths = np.maximum(span_sums(told, bounds), 1)
-                entropy = -totals / lengths[:, None]
-                best = np.where(letters > 0, entropy.argmin(axis=1), -1)
-                bits = entropy.min(axis=1) / np.log(2)
-                # Chance of the best language if at most 20 characters count as independent evidence.
-                apart = (entropy - entropy.min(axis=1, keepdims=True)) * np.minimum(lengths, 20)[:, None]
-                score = np.where(letters > 0, 1 / np.exp(-apart).sum(axis=1), 0.0)
+            codes = ngram_codes(symbols, bounds, order, BITS)
+            at = places.find(codes)
+            sums = np.stack([span_sums(column[at] * told, bounds) for column in logs], axis=1)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), block.column("language"), block.column("learn"), pa.array(names[best], pa.string()), pa.array(score), pa.array(bits)],
-                names=["doc_id", "language", "learn", "lang_pred", "score", "bits"],
+                [
+                    pa.array((part << 40) + row + np.arange(len(block))),
+                    block.column("doc_id"),
+                    block.column("language"),
+                    block.column("learn"),
+                    pa.array(span_sums(symbols != _SPACE, bounds) > 0),
+                    pa.array(np.maximum(span_sums(told, bounds), 1)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(block) + 1, dtype=np.int32) * len(logs)), pa.array(sums.ravel())),
+                    codes_by_text(codes, told & (at < 0), bounds),
+                ],
+                names=["row", "doc_id", "language", "learn", "has_letter", "length", "logs", "rare"],
             )
+            row += len(block)
+
+    return add_up
 
-    return identify
+
+def _log_chances(texts: DataFrame, languages: list[str], grams: DataFrame, order: int) -> DataFrame:
+    """``texts`` with ``has_letter``, ``length`` and ``logs``, the log chance of each text in each of ``languages``."""
+    spark = texts.sparkSession
+    chances = _chances_by_language(grams, languages, order)
+    least = frequent_from(chances, "uses", MOST_CHANCES // len(languages))
+    often = chances.filter(F.col("uses") >= least).select("code", *[F.col("logs")[i].alias(f"log_{i}") for i in range(len(languages))]).toArrow()
+    places = SortedHashes(often["code"].to_numpy().view(np.uint64))
+    # The zero at the end is for all other n-grams.
+    logs = [np.append(column.to_numpy()[places.order], 0.0).astype(np.float32) for column in often.columns[1:]]
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    columns = f"row long, doc_id {kind}, language string, learn boolean, has_letter boolean, length long, logs array<double>, rare array<long>"
+    scored = written(texts.mapInArrow(_add_up(spark.sparkContext.broadcast((places, logs)), order), columns), "scored-texts")
+    rare = scored.select("row", F.explode("rare").alias("code")).join(chances.filter(F.col("uses") < least), "code")
+    more = rare.groupBy("row").agg(F.array(*[F.sum(F.col("logs")[i]) for i in range(len(languages))]).alias("more"))
+    both = F.when(F.col("more").isNull(), F.col("logs")).otherwise(F.zip_with("logs", "more", lambda a, b: a + b))
+    return scored.drop("rare").join(more, "row", "left").withColumn("logs", both)
 
 
 def identify_languages(docs: DataFrame, learn: Column | None = None, order: int = ORDER) -> DataFrame:
@@ -64,20 +102,38 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, order: int
     rejected``. A text that is null or has no letter is ``und``, with score 0, and
     rejected. Ties go to the first language by name. Without anything to learn from,
     every text is ``und``. Other columns are ignored; an empty table gives an empty result.
+
+    All n-grams count, however rare, so a small language keeps its whole model beside
+    a large one.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(
         "doc_id",
         F.col("text").cast("string").alias("text"),
         F.col("lang").cast("string").alias("language"),
         F.coalesce(F.lit(True) if learn is None else learn, F.lit(False)).alias("learn"),
     )
-    known = texts.filter("learn and language is not null")
-    model = spark.sparkContext.broadcast(fit(count_ngrams(known, order, letters_only=True), order, modified=False))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, language string, learn boolean, lang_pred string, score double, bits double"
-    found = written(texts.mapInArrow(_identify(model, order), columns), "identified-languages")
+    grams = count_ngrams(texts.select("text", F.when(F.col("learn"), F.col("language")).alias("language")), order, letters_only=True, learn=_has_language)
+    languages = sorted(row["language"] for row in grams.filter("n > 0").select("language").distinct().collect())
+    if not languages:
+        return texts.select("doc_id", "learn", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    entropy = F.transform("logs", lambda log: -log / F.col("length"))
+    least = F.array_min("entropy")
+    apart = F.transform("entropy", lambda one: F.exp((least - one) * F.least("length", F.lit(EVIDENCE))))
+    name = F.element_at(F.array(*map(F.lit, languages)), F.array_position("entropy", least).cast("int"))
+    found = written(
+        _log_chances(texts, languages, grams, order)
+        .withColumn("entropy", entropy)
+        .select(
+            "doc_id",
+            "language",
+            "learn",
+            F.when(F.col("has_letter"), name).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(F.col("has_letter"), 1 / F.aggregate(apart, F.lit(0.0), lambda a, b: a + b)).otherwise(0.0).alias("score"),
+            (least / float(np.log(2))).alias("bits"),
+        ),
+        "identified-languages",
+    )
     learned = found.filter("learn and language = lang_pred").groupBy("lang_pred").agg(F.percentile_approx("bits", [0.5, 0.999], 10000).alias("q"))
     middle, high = F.col("q")[0], F.col("q")[1]
     limits = written(

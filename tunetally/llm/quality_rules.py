@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.llm.blocks import TextBlock, span_sums, text_blocks
-from tunetally.llm.kneser_ney import count_ngrams, fit, ngram_codes, symbols_of
-from tunetally.llm.tables import prepare_workers, written
+from tunetally.llm.blocks import SortedHashes, TextBlock, span_sums, text_blocks
+from tunetally.llm.kneser_ney import BITS, MOST_CHANCES, codes_by_text, count_ngrams, ngram_chances, ngram_codes, symbols_of
+from tunetally.llm.tables import frequent_from, prepare_workers, written
 from tunetally.llm.text_statistics import SYMBOLS, byte_flags, text_statistics
 from tunetally.sources.tables import read_table
 
@@ -40,33 +42,69 @@ def is_reference(block: TextBlock) -> np.ndarray:
     return (n_words >= LEAST_WORDS) & (20 * block.per_text(_SYMBOL[block.bytes]) < n_words) & (capitals <= small)
 
 
-def _judge(models, order: int):
+def _frequent(chances: DataFrame) -> dict[str | None, tuple[SortedHashes, np.ndarray]]:
+    """For each language, the places of its n-grams in ``chances`` and their logs, with a 0 at the end for all others."""
+    rows = chances.select("language", "code", "log").toArrow()
+    owner, languages = pd.factorize(rows["language"].to_pandas(), use_na_sentinel=False)
+    codes, logs = rows["code"].to_numpy().view(np.uint64), rows["log"].to_numpy().astype(np.float32)
+    tables = {}
+    for i, language in enumerate(languages):
+        places = SortedHashes(codes[owner == i])
+        tables[None if pd.isna(language) else language] = places, np.append(logs[owner == i][places.order], np.float32(0))
+    return tables
+
+
+def _judge(frequent, order: int):
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = models.value
-        column = {language: i for i, language in enumerate(model.languages)}
-        width = max(1, len(model.languages))
+        part, row = TaskContext.get().partitionId(), 0
         for block in text_blocks(batches):
             symbols, bounds = symbols_of(block, letters_only=False)
-            own = np.array([column.get(language, -1) for language in block.column("language").to_pylist()])
-            wanted = np.repeat(np.maximum(own, 0), np.diff(bounds))
-            logs = model.score(ngram_codes(symbols, bounds, order), lambda values, at, which: values.reshape(-1)[at * width + wanted[which]])
-            lengths = np.diff(bounds)
-            bits = -span_sums(logs, bounds) / np.maximum(lengths, 1) / np.log(2)
+            codes = ngram_codes(symbols, bounds, order, BITS)
+            group, languages = pd.factorize(np.array(block.column("language").to_pylist(), object), use_na_sentinel=False)
+            owner = np.repeat(group, np.diff(bounds))
+            logs, rare = np.zeros(len(codes)), np.ones(len(codes), bool)
+            for i, language in enumerate(languages):
+                if table := frequent.value.get(None if pd.isna(language) else language):
+                    places, values = table
+                    own = np.flatnonzero(owner == i)
+                    at = places.find(codes[own])
+                    logs[own], rare[own] = values[at], at < 0
             statistics = text_statistics(block)
             yield pa.RecordBatch.from_arrays(
                 [
+                    pa.array((part << 40) + row + np.arange(len(block))),
                     block.column("doc_id"),
                     block.column("language"),
                     *[pa.array(statistics[name].astype(np.int64)) for name in STATISTICS],
-                    pa.array(bits, mask=(own < 0) | (lengths == 0)),
                     pa.array(is_reference(block)),
+                    pa.array(np.diff(bounds)),
+                    pa.array(span_sums(logs, bounds)),
+                    codes_by_text(codes, rare, bounds),
                 ],
-                names=["doc_id", "language", *STATISTICS, "bits", "reference"],
+                names=["row", "doc_id", "language", *STATISTICS, "reference", "length", "logs", "rare"],
             )
+            row += len(block)
 
     return judge
 
 
+def _judged(texts: DataFrame, order: int) -> DataFrame:
+    """The statistics of every text, whether it is a reference, and its ``bits`` per character in its language."""
+    grams = count_ngrams(texts, order, letters_only=False, learn=is_reference)
+    chances = written(ngram_chances(grams, order, modified=True), "ngram-chances")
+    least = frequent_from(chances, "uses", MOST_CHANCES)
+    frequent = texts.sparkSession.sparkContext.broadcast(_frequent(chances.filter(F.col("uses") >= least)))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    columns = f"row long, doc_id {kind}, language string, {', '.join(f'{name} long' for name in STATISTICS)}, reference boolean, length long, logs double, rare array<long>"
+    scored = written(texts.mapInArrow(_judge(frequent, order), columns), "scored-texts")
+    others = chances.filter(F.col("uses") < least).select(F.col("language").alias("of"), F.col("code").alias("gram"), "log")
+    rare = scored.select("row", "language", F.explode("rare").alias("code"))
+    more = rare.join(others, rare["language"].eqNullSafe(others["of"]) & (rare["code"] == others["gram"])).groupBy("row").agg(F.sum("log").alias("more"))
+    logs = F.col("logs") + F.coalesce("more", F.lit(0.0))
+    bits = F.when(F.col("length") > 0, -logs / F.col("length") / float(np.log(2)))
+    return written(scored.drop("rare").join(more, "row", "left").select("doc_id", "language", *STATISTICS, bits.alias("bits"), "reference"), "judged-texts")
+
+
 def quality_verdicts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Judge every row of ``docs`` (columns ``doc_id``, ``text``, ``lang``).
 
@@ -76,13 +114,9 @@ def quality_verdicts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     own. A language without reference texts has no band, so only form counts. Other
     columns are ignored; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
-    prepare_workers(spark)
+    prepare_workers(docs.sparkSession)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("language"))
-    model = spark.sparkContext.broadcast(fit(count_ngrams(texts, order, letters_only=False, only=is_reference), order, modified=True))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {kind}, language string, {', '.join(f'{name} long' for name in STATISTICS)}, bits double, reference boolean"
-    judged = written(texts.mapInArrow(_judge(model, order), columns), "judged-texts")
+    judged = _judged(texts, order)
     spread = judged.filter("reference").groupBy("language").agg(F.percentile_approx("bits", [0.001, 0.5, 0.999], 10000).alias("q"))
     low, middle, high = (F.col("q")[i] for i in range(3))
     bands = written(
@@ -100,7 +134,7 @@ def quality_verdicts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         *STATISTICS,
         failed.alias("base_failed"),
         (~failed & inside).alias("kept"),
-        F.pow(F.lit(2.0), "bits").alias("perplexity"),
+        F.when(F.col("low").isNotNull(), F.pow(F.lit(2.0), "bits")).alias("perplexity"),
         F.pow(F.lit(2.0), "low").alias("lower"),
         F.pow(F.lit(2.0), "high").alias("upper"),
     )
