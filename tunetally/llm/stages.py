@@ -14,6 +14,7 @@ from tunetally.llm.mixing import mixed_documents
 from tunetally.llm.near_duplicates import near_duplicate_groups
 from tunetally.llm.packing import packed_pieces
 from tunetally.llm.quality_rules import quality_verdicts
+from tunetally.llm.tables import written
 
 
 def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -28,21 +29,27 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
 
 
 def of_good_quality(docs: DataFrame) -> DataFrame:
+    """Documents that pass the rules on form and read like their language; null and empty texts go."""
     return _with_ids(docs, quality_verdicts(docs).filter("kept"))
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates (five-word shingles, similarity 0.8 or more).
+    """One row of each group of near duplicates (five-word shingles, similarity 0.8 or more).
 
-    Of repeated rows with one ``doc_id`` a single one stays. Rows without an id all stay.
+    Rows are grouped by their texts alone, so ids may be missing or shared. Texts
+    without words belong to no group and all stay. An empty table stays empty.
     """
-    first = _with_ids(docs, near_duplicate_groups(docs).filter("kept and doc_id is not null"))
-    return first.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    row = "row_" + "_" * max(map(len, docs.columns))  # longer than the name of any other column
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    kept = near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text")).filter("kept").select(F.col("doc_id").alias(row))
+    return numbered.join(kept.hint("shuffle_hash"), row, "left_semi").drop(row)
 
 
 def mixed(docs: DataFrame) -> DataFrame:
+    """Every document as often as the mix of sources takes it; a null source is a source of its own."""
     return mixed_documents(docs)
 
 
 def packed(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Pieces of all documents in sequences of tokens; a null or empty text is one end mark."""
     return packed_pieces(docs, tokenizer_file)
