@@ -125,6 +125,15 @@ def test_ingest_when_all_lines_go_one_way(spark, tmp_path, accepted):
     assert out.columns == ingest.read_prepared(spark, str(tmp_path / "work")).columns and "earnings" in out.columns
 
 
+def test_ingest_writes_no_folder_per_account(spark, tmp_path):
+    lines_frame(spark, HAND_EXPORT).crossJoin(spark.range(40)).withColumn("account_id", F.col("id")).drop("id").coalesce(1).write.parquet(str(tmp_path / "in"))
+    header = "Sale Month\tStore\tTitle\tQuantity\tEarnings (USD)"
+    files = spark.createDataFrame([(10, 1, "a.tsv", 10, header)], "file_id long, account_id long, filename string, size_bytes long, header string")
+    out = ingest.run_ingest(spark, str(tmp_path / "in"), None, files, str(tmp_path / "work"))
+    assert out.columns == ingest.PREPARED_COLUMNS and out.select("account_id").distinct().count() == 40
+    assert len(list((tmp_path / "work" / "prepared").rglob("*.parquet"))) < 10
+
+
 def test_streaming_split_covers_all_lines(spark):
     rows = [("2024-01", "Spotify", "A", "US", "1", "100", "10", "0.1"), ("2024-01", "iTunes", "B", "US", "1", "100", "1", "0.9")]
     cells = monthly_earnings.store_month_cells(lines_frame(spark, rows))
