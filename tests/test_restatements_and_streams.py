@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import HAND_EXPORT, lines_frame
 from tunetally.operators.prepare import prepare_lines
-from tunetally.operators.restatements import CURRENT_COLUMNS, current_lines, merge_lines, read_current, upsert_lines
+from tunetally.operators.restatements import CURRENT_COLUMNS, current_lines, merge_lines, merge_tasks, read_current, upsert_lines
 from tunetally.sources.tables import read_table
 from tunetally.streaming import ingest, monthly_earnings
 
@@ -125,6 +125,14 @@ def test_ingest_when_all_lines_go_one_way(spark, tmp_path, accepted):
     assert out.columns == ingest.read_prepared(spark, str(tmp_path / "work")).columns and "earnings" in out.columns
 
 
+def test_merge_tasks_follow_the_number_of_lines(spark):
+    counts = [0, 1, 250_001, 40_000_000, 150_000_000, 400_000_000]
+    assert [merge_tasks(n) for n in counts] == [1, 1, 2, 160, 200, 400]
+    lines = lines_frame(spark, HAND_EXPORT * 3)
+    merged = merge_lines(None, lines)
+    assert merged.rdd.getNumPartitions() == 1 and _sorted(merged) == _sorted(current_lines(lines))
+
+
 def test_ingest_writes_no_folder_per_account(spark, tmp_path):
     lines_frame(spark, HAND_EXPORT).crossJoin(spark.range(40)).withColumn("account_id", F.col("id")).drop("id").coalesce(1).write.parquet(str(tmp_path / "in"))
     header = "Sale Month\tStore\tTitle\tQuantity\tEarnings (USD)"

@@ -3,10 +3,11 @@
 A sale line's natural key is its account, raw sale month, store, title,
 ISRC, UPC, country and song/album flag (nulls equal to nulls, text compared
 exactly).  Of all reports of a key the one with the greatest
-(reporting_date, file_id, row_order) is current.  ``max_by`` is an ordinary
-aggregate with a partial (map-side) phase, so merging never gathers a
-catalog in one task, and the result is the same whether lines arrive at once
-or file by file, in any order, any number of times.
+(reporting_date, file_id, row_order) is current.  Lines are dealt by their
+whole key over as many tasks as their number asks for, so merging never
+gathers a catalog in one task and a task's memory does not grow with the
+table.  The result is the same whether lines arrive at once or file by file,
+in any order, any number of times.
 
 The current-lines table is kept as numbered snapshots ``v=<n>`` under one
 folder: a merge reads the latest snapshot, folds the new lines in and writes
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 NATURAL_KEY = ["account_id", "sale_month", "store", "title", "isrc", "upc", "country", "song_or_album"]
 VERSION_ORDER = ["reporting_date", "file_id", "row_order"]
 CARRIED = ["quantity", "team_percentage", "earnings_usd"]
+# Lines that one task sorts: few while there are few tasks, more once there are MANY_TASKS.
+# Up to that number Spark writes a shuffle as it goes, without gathering rows.
+FEW_LINES, MOST_LINES, MANY_TASKS = 250_000, 1_000_000, 200
 CURRENT_COLUMNS = [*NATURAL_KEY, *VERSION_ORDER, *CARRIED]
 
 
@@ -35,10 +39,16 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return merged.select(*NATURAL_KEY, *[F.col(f"latest.{c}").alias(c) for c in [*VERSION_ORDER, *CARRIED]])
 
 
+def merge_tasks(lines: int) -> int:
+    """Number of tasks that merge so many lines."""
+    return max(1, min(MANY_TASKS, -(-lines // FEW_LINES)), -(-lines // MOST_LINES))
+
+
 def merge_lines(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Fold new lines into a current-lines table."""
     new = incoming.select(*CURRENT_COLUMNS)
-    return current_lines(new if current is None else current.select(*CURRENT_COLUMNS).unionByName(new))
+    reports = new if current is None else current.select(*CURRENT_COLUMNS).unionByName(new)
+    return current_lines(reports.repartition(merge_tasks(reports.count()), *NATURAL_KEY))
 
 
 def _snapshots(spark: SparkSession, table: str) -> dict[int, bool]:
