@@ -91,6 +91,14 @@ def test_shards(docs, empty):
     assert stratified_shards(empty).count() == 0
 
 
+def test_texts_come_in_small_blocks():
+    """Every core holds a block with several arrays of its length, so a block must stay small."""
+    texts = pa.RecordBatch.from_pydict({"text": ["some words " * 100] * 2_000})
+    blocks = list(text_blocks([texts]))
+    assert sum(map(len, blocks)) == 2_000
+    assert max(len(one.bytes) for one in blocks) <= 300_000
+
+
 def test_packing_round_trip(docs, empty):
     from tokenizers import Tokenizer
 

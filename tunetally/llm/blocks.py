@@ -1,7 +1,7 @@
 """Texts as blocks of UTF-8 bytes, so that tasks can count and hash whole columns at once.
 
 A task gets its rows as Arrow batches. ``text_blocks`` cuts them into blocks of
-about a megabyte (a longer text is a block of its own) and exposes the bytes of
+about 256 KB (a longer text is a block of its own) and exposes the bytes of
 all texts of a block as one numpy array; every function here works on such an
 array, so nothing runs per word or per character in Python.
 """
@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
 
 

@@ -13,9 +13,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import batched, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from tunetally.llm.blocks import text_blocks
 from tunetally.llm.tables import prepare_workers, written
 from tunetally.sources.tables import read_table
 
-CACHED_PIECES = 600_000
+# Each core has a Python worker with a cache of its own, so its size counts once per core.
+CACHED_PIECES = 200_000
+ENCODED_AT_ONCE = 4_000
 
 
 # A word of Latin letters with any punctuation after it.
@@ -59,27 +62,33 @@ class PieceTokenizer:
         self._table = _visible_bytes()
         self._cached = cached
         self._place: dict[str, int] = {}
-        self._parts: dict[str, list[int]] = {"": []}
+        self._parts: dict[str, array] = {"": array("I")}
         self._ids, self._starts, self._lengths, self._uses = (np.zeros(0, kind) for kind in (np.uint32, np.int64, np.int64, np.int64))
-        self._direct = all(self._latin(word) == self._tokenizer.encode(word, add_special_tokens=False).ids for word in _PROBES)
+        self._direct = all(self._latin(word) == ids for word, ids in zip(_PROBES, self._encoded(_PROBES), strict=True))
 
-    def _part(self, text: str) -> list[int]:
+    def _part(self, text: str) -> array:
         ids = self._parts.get(text)
         if ids is None:
             visible = text if text.isascii() else "".join([self._table[byte] for byte in text.encode()])
-            ids = self._parts[text] = [token.id for token in self._model.tokenize(visible)]
+            ids = self._parts[text] = array("I", [token.id for token in self._model.tokenize(visible)])
         return ids
 
-    def _latin(self, piece: str) -> list[int] | None:
+    def _latin(self, piece: str) -> array | None:
         found = _LATIN_WORD.fullmatch(piece)
         return found and self._part(found[1].lower()) + self._part(found[2])
 
+    def _encoded(self, pieces: list[str]) -> Iterator[array]:
+        """Ids of each piece from the whole tokenizer, whose results take far more room than their ids."""
+        for some in batched(pieces, ENCODED_AT_ONCE):
+            for encoding in self._tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                yield array("I", encoding.ids)
+
     def _learn(self, pieces: list[str]) -> None:
         """Add ``pieces`` to the cache, in order."""
         known = [self._latin(piece) if self._direct else None for piece in pieces]
         others = [piece for piece, ids in zip(pieces, known, strict=True) if ids is None]
-        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
-        found = [next(encoded).ids if ids is None else ids for ids in known]
+        encoded = self._encoded(others)
+        found = [next(encoded) if ids is None else ids for ids in known]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
@@ -90,7 +99,7 @@ class PieceTokenizer:
     def _make_room(self) -> None:
         """Forget the less used half of a full cache."""
         if len(self._parts) > self._cached:
-            self._parts = {"": []}
+            self._parts = {"": array("I")}
         if len(self._place) > self._cached:
             kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._cached // 2])
             pieces = list(self._place)
