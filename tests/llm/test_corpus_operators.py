@@ -13,7 +13,7 @@ from tunetally.llm.components import connected_components
 from tunetally.llm.language_id import identify_languages
 from tunetally.llm.mixing import mix_sources, mixed_documents
 from tunetally.llm.near_duplicates import near_duplicate_groups
-from tunetally.llm.packing import packed_pieces, packed_sequences
+from tunetally.llm.packing import UnitTokenizer, packed_pieces, packed_sequences
 from tunetally.llm.pairwise_quality import learn_quality, quality_scores
 from tunetally.llm.partial_matching import ByteTrie, _marked, score_texts
 from tunetally.llm.quality_rules import quality_verdicts
@@ -117,6 +117,38 @@ def test_packing_round_trip(docs, empty):
     assert packed_pieces(empty, file).count() == 0
 
 
+def vocabulary():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def test_a_word_is_tokenised_once_however_it_is_written(monkeypatch):
+    learned = []
+    learn = UnitTokenizer._learn
+    monkeypatch.setattr(UnitTokenizer, "_learn", lambda self, units: learned.extend(units) or learn(self, units))
+    tokenizer = UnitTokenizer(vocabulary())
+    learned.clear()
+    for text in ("word Word, WORD! wOrd,", "ÉTÉ, été! Word", ""):
+        tokenizer.encode(block(text), 2)
+    assert sorted(learned) == sorted([b"word", b",", b"!", "été".encode()])
+
+
+@pytest.mark.parametrize("room", [{}, {"cached": 2, "cached_ids": 5}])
+def test_token_ids_are_those_of_the_whole_tokenizer(room):
+    from tokenizers import Tokenizer
+
+    # Made-up texts: marks within words, control marks, combining letters, long words, zero bytes, other spaces.
+    texts = [
+        "", "a", "!", "a!b", "(it's) IT'S don't 'll", "<|endoftext|> <|ENDOFTEXT|> x<|endoftext|>", "Straße STRASSE ßÿÿ Ÿ ÷× é×", "", "e\u0301 E\u0301te a\u0300",
+        "x" * 31 + " " + "x" * 32 + " " + "x" * 33 + ", " + "é" * 40, "a a\0 a\0\0 \0", "tab\tline\r\n\v\f\x85\u00a0\u2003end", "日本語 text 12 a1 1a", "İI ΑΣ Σ ǅ", None, "!", "b",
+    ]
+    whole = Tokenizer.from_file(vocabulary())
+    tokenizer = UnitTokenizer(vocabulary(), **room)
+    for _ in range(2):
+        ids, bounds = tokenizer.encode(block(*texts), 2)
+        found = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        assert found == [[*whole.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+
+
 def test_verdicts_and_languages_on_odd_rows(docs, empty):
     verdicts = {r.doc_id: r for r in quality_verdicts(docs).collect()}
     assert verdicts[4].n_words == 0 and not verdicts[4].kept and verdicts[0].kept
